@@ -25,14 +25,14 @@ def stage(feed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame
     """
     spark = feed.sparkSession
     checked_path = f"{folder}/checked_lines"
-    fd.check_records(feed, include_headers=True).write.mode("errorifexists").parquet(checked_path)
+    fd.check_records(feed, include_headers=True).write.mode("overwrite").parquet(checked_path)
     checked = spark.read.parquet(checked_path)
     records = checked.where(F.col("line_no") > 1)
-    records.where("is_valid").select("line_id", *fd.RECEPTION, "line_no", *COLUMN_NAMES).write.parquet(
+    records.where("is_valid").select("line_id", *fd.RECEPTION, "line_no", *COLUMN_NAMES).write.mode("overwrite").parquet(
         f"{folder}/staging")
-    records.where(~F.col("is_valid")).select("line_id", *fd.RECEPTION, "line_no", "reason").write.parquet(
+    records.where(~F.col("is_valid")).select("line_id", *fd.RECEPTION, "line_no", "reason").write.mode("overwrite").parquet(
         f"{folder}/quarantine")
-    fd.reception_status(checked).write.parquet(f"{folder}/receptions")
+    fd.reception_status(checked).write.mode("overwrite").parquet(f"{folder}/receptions")
     return (spark.read.parquet(f"{folder}/staging"), spark.read.parquet(f"{folder}/quarantine"),
             spark.read.parquet(f"{folder}/receptions"))
 
