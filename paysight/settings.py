@@ -19,6 +19,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,24 +87,15 @@ def as_of_date(spark: SparkSession | None, as_of: str | dt.date | None = None) -
     return F.lit(str(value)).cast("date")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and read it back, cutting its lineage.
-
-    Used for small derived tables that are both measured and reused, so their input is
-    scanned once and a lost executor does not force a recomputation from the sources.
-    """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast a derived lookup table only after checking its size.
 
-    The table is materialized first, so counting it does not recompute its input. Beyond
-    ``max_rows`` it is returned as is and joins on it shuffle both sides, with adaptive
-    execution splitting skewed partitions.
+    The table is persisted (memory, spilling to disk) while it is counted, so the count
+    and the join that follows compute it once; a lost block is recomputed from its
+    lineage. Beyond ``max_rows`` it is returned as is and joins on it shuffle both sides,
+    with adaptive execution splitting skewed partitions.
     """
-    df = materialize(df)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
