@@ -43,9 +43,10 @@ def merge_payment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment table with fed records upserted by payment id, stored as its next version."""
     folder = new_run_folder(spark, "merge_payment_feed")
     table = VersionedTables(spark, f"{folder}/payments")
-    table.commit({"rows": read_transactions(spark, data_dir)})
+    # Until a merged version exists, the stored table is the data folder's payment table.
+    stored = table.read("rows") if table.current() else read_transactions(spark, data_dir)
     staged, _, _ = loading.stage(_feed(spark, data_dir), f"{folder}/feed")
-    table.commit({"rows": loading.merge_records(table.read("rows"), staged)})
+    table.commit({"rows": loading.merge_records(stored, staged)})
     return table.read("rows").select(*COLUMN_NAMES)
 
 

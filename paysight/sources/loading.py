@@ -7,6 +7,7 @@ small per-reception status table, so no file is ever held in one task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,15 +25,17 @@ def stage(feed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame
     ``folder`` so that later steps never parse again.
     """
     spark = feed.sparkSession
-    checked_path = f"{folder}/checked_lines"
-    fd.check_records(feed, include_headers=True).write.mode("overwrite").parquet(checked_path)
-    checked = spark.read.parquet(checked_path)
-    records = checked.where(F.col("line_no") > 1)
-    records.where("is_valid").select("line_id", *fd.RECEPTION, "line_no", *COLUMN_NAMES).write.mode("overwrite").parquet(
-        f"{folder}/staging")
-    records.where(~F.col("is_valid")).select("line_id", *fd.RECEPTION, "line_no", "reason").write.mode("overwrite").parquet(
-        f"{folder}/quarantine")
-    fd.reception_status(checked).write.mode("overwrite").parquet(f"{folder}/receptions")
+    # Parsed once and kept (spilling to disk) for the three writes below.
+    checked = fd.check_records(feed, include_headers=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        records = checked.where(F.col("line_no") > 1)
+        records.where("is_valid").select("line_id", *fd.RECEPTION, "line_no", *COLUMN_NAMES).write.mode(
+            "overwrite").parquet(f"{folder}/staging")
+        records.where(~F.col("is_valid")).select("line_id", *fd.RECEPTION, "line_no", "reason").write.mode(
+            "overwrite").parquet(f"{folder}/quarantine")
+        fd.reception_status(checked).write.mode("overwrite").parquet(f"{folder}/receptions")
+    finally:
+        checked.unpersist()
     return (spark.read.parquet(f"{folder}/staging"), spark.read.parquet(f"{folder}/quarantine"),
             spark.read.parquet(f"{folder}/receptions"))
 
@@ -43,12 +46,12 @@ def validate_lines(feed: DataFrame) -> DataFrame:
 
 
 def checked_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The verdict of every record line, as staged in ``folder``."""
-    return (
-        spark.read.parquet(f"{folder}/checked_lines")
-        .where(F.col("line_no") > 1)
-        .select("line_id", "file_name", "line_no", "is_valid", "reason")
-    )
+    """The verdict of every record line, from the staging and quarantine tables of ``folder``."""
+    valid = spark.read.parquet(f"{folder}/staging").select(
+        "line_id", "file_name", "line_no", F.lit(True).alias("is_valid"), F.lit(None).cast("string").alias("reason"))
+    invalid = spark.read.parquet(f"{folder}/quarantine").select(
+        "line_id", "file_name", "line_no", F.lit(False).alias("is_valid"), "reason")
+    return valid.unionByName(invalid)
 
 
 def load_files(feed: DataFrame, folder: str, target: str) -> tuple[DataFrame, DataFrame]:
