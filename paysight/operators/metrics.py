@@ -84,11 +84,16 @@ def accuracy(scored: DataFrame, by: list[str]) -> DataFrame:
 
 
 def _score_bucket(s: Column) -> Column:
-    """A coarse, order-preserving bucket of a score: 1/32 of a binary order of magnitude."""
+    """An order-preserving bucket of a score: 1/1024 of a binary order of magnitude.
+
+    Buckets are narrow where scores crowd (near 0 for most legitimate payments), so no
+    bucket holds a large share of the distinct scores; probabilities in [1e-9, 1] use at
+    most about 31,000 buckets per model.
+    """
     return (
-        F.when(s > 0, F.floor(F.log2(s) * 32))
-        .when(s == 0, F.lit(-1_000_000))
-        .otherwise(F.lit(-2_000_000) + F.floor(-F.log2(-s) * 32))
+        F.when(s > 0, F.floor(F.log2(s) * 1024))
+        .when(s == 0, F.lit(-10_000_000))
+        .otherwise(F.lit(-20_000_000) + F.floor(-F.log2(-s) * 1024))
         .cast("long")
     )
 

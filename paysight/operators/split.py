@@ -28,6 +28,7 @@ from paysight.operators.features import FEATURES
 from paysight.settings import broadcast_if_small
 
 DEFAULT_BUCKETS = 4096
+DEFAULT_ROWS_PER_BUCKET = 1_000_000
 
 
 def class_quotas(counts: dict[float, int], test_size: float) -> dict[float, int]:
@@ -43,17 +44,22 @@ def class_quotas(counts: dict[float, int], test_size: float) -> dict[float, int]
 
 
 def stratified_split(
-    rows: DataFrame, test_size: float = 0.2, seed: int = 42, buckets: int = DEFAULT_BUCKETS
+    rows: DataFrame, test_size: float = 0.2, seed: int = 42, buckets: int = DEFAULT_BUCKETS,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """``rows`` plus a boolean ``is_test`` column. ``rows`` needs ``trans_num`` and ``label``."""
+    """``rows`` plus a boolean ``is_test`` column. ``rows`` needs ``trans_num`` and ``label``.
+
+    The number of buckets grows with the largest class (about ``rows_per_bucket`` rows per
+    bucket, at least ``buckets``), so a bucket stays a task-sized sort at any data size.
+    """
+    counts = {r.label: r.n for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    quotas = class_quotas(counts, test_size)
+    n_buckets = max(buckets, math.ceil(max(counts.values(), default=0) / rows_per_bucket))
     content = [F.col("trans_num"), *[F.col(f) for f in FEATURES if f in rows.columns]]
     keyed = rows.withColumn("_h", F.xxhash64(F.lit(seed), *content, F.col("label"))).withColumn(
-        "_b", F.pmod(F.col("_h"), F.lit(buckets))
+        "_b", F.pmod(F.col("_h"), F.lit(n_buckets))
     )
     per_bucket = keyed.groupBy("label", "_b").agg(F.count(F.lit(1)).alias("_k"))
-    per_bucket = broadcast_if_small(per_bucket)
-    counts = {r.label: r.n for r in per_bucket.groupBy("label").agg(F.sum("_k").alias("n")).collect()}
-    quotas = class_quotas(counts, test_size)
 
     quota = None
     for label, q in quotas.items():
