@@ -1,39 +1,80 @@
 """Spending spikes flagged as payments stream in, in payment-time order even for late rows.
 
-A late payment changes the previous amount of the payment after it, so the spike set of a
-card can change anywhere in its history. Each micro-batch therefore:
+A new payment changes the previous amount of the payment after it, so a card's spikes
+from its earliest new payment onward may change; everything before stays as it was. Each
+micro-batch (epoch) therefore:
 
-1. stores its payments durably (``seen/epoch=<n>``, the per-card state),
-2. takes the cards it touched and recomputes their spikes over everything seen so far with
-   the skew-safe previous-amount operator (a busy card is split into time segments, never
-   held in one task),
-3. stores those cards' spikes and the list of touched cards under the epoch.
+1. stores its payments durably (``seen/epoch=<n>``, the per-card history),
+2. records, per card it touched, the position of its earliest new payment (``touched``),
+3. re-sorts only each touched card's *tail* from that position onward, together with the
+   one stored payment just before it (found by a ``max_by`` aggregate, no sort), using the
+   skew-safe previous-amount operator, and stores the tail's spikes (``spikes``).
 
-The current spike set takes, for each card, the spikes of the newest epoch that touched it.
-Every step is keyed by the epoch, so a replayed batch overwrites its own output.
+A spike stored at an epoch stays valid until a later epoch touches its card at or before
+its position; the current set keeps exactly those. Every write is keyed by the epoch, so
+a replayed batch overwrites its own output and a restarted query continues correctly.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paysight.operators.cards import all_spending_spikes
-from paysight.operators.sequence import DEFAULT_ROWS_PER_SEGMENT
+from paysight.operators.sequence import DEFAULT_ROWS_PER_SEGMENT, order_key, previous_amounts, spike_condition
+from paysight.schema import TIME
 from paysight.settings import broadcast_if_small
 from paysight.streaming.sources import payment_stream, run_available
 
-STATE_COLUMNS = ["cc_num", "trans_date_trans_time", "trans_num", "amt", "is_fraud"]
+STATE_COLUMNS = ["cc_num", TIME, "trans_num", "amt", "is_fraud"]
+OUTPUT_COLUMNS = ["cc_num", TIME, "amt", "is_fraud", "prev_amt"]
+
+
+def _tag(epoch: int) -> str:
+    return f"epoch={epoch:09d}"
+
+
+def update_spikes(spark: SparkSession, batch: DataFrame, epoch: int, folder: str,
+                  factor: float | Decimal = 5, rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT) -> None:
+    """Fold one micro-batch of payments into the stored history and spike set."""
+    tag = _tag(epoch)
+    batch.select(*STATE_COLUMNS).write.mode("overwrite").parquet(f"{folder}/seen/{tag}")
+    new = spark.read.parquet(f"{folder}/seen/{tag}")
+    new.groupBy("cc_num").agg(F.min(order_key()).alias("from_key")).write.mode("overwrite").parquet(
+        f"{folder}/touched/{tag}")
+    starts = broadcast_if_small(spark.read.parquet(f"{folder}/touched/{tag}"))
+
+    history = (
+        spark.read.parquet(f"{folder}/seen").where(F.col("epoch") <= epoch).drop("epoch")
+        .join(starts, "cc_num")
+    )
+    tail = history.where(order_key() >= F.col("from_key")).select(*STATE_COLUMNS, F.lit(True).alias("_tail"))
+    before = (
+        history.where(order_key() < F.col("from_key"))
+        .groupBy("cc_num")
+        .agg(F.max_by(F.struct(*STATE_COLUMNS), order_key()).alias("_r"))
+        .select("_r.*", F.lit(False).alias("_tail"))
+    )
+    recomputed = previous_amounts(tail.unionByName(before), rows_per_segment, extra=("trans_num", "_tail"))
+    (
+        recomputed.where(F.col("_tail") & spike_condition(factor))
+        .select(*OUTPUT_COLUMNS, "trans_num")
+        .write.mode("overwrite").parquet(f"{folder}/spikes/{tag}")
+    )
 
 
 def current_spikes(spark: SparkSession, folder: str) -> DataFrame:
-    """For each card, the spikes recorded by the newest epoch that touched it."""
+    """Stored spikes not yet superseded by a later epoch that touched their card before them."""
     touched = spark.read.parquet(f"{folder}/touched")
-    newest = touched.groupBy("cc_num").agg(F.max("epoch").alias("epoch"))
+    later = Window.partitionBy("cc_num").orderBy(F.col("epoch").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    cover = touched.select("cc_num", "epoch", F.min("from_key").over(later).alias("_later_from"))
     spikes = spark.read.parquet(f"{folder}/spikes")
-    return spikes.join(newest, ["cc_num", "epoch"], "left_semi").drop("epoch")
+    return (
+        spikes.join(cover, ["cc_num", "epoch"])
+        .where(F.col("_later_from").isNull() | (order_key() < F.col("_later_from")))
+        .select(*OUTPUT_COLUMNS)
+    )
 
 
 def spike_stream(spark: SparkSession, source: str, folder: str, factor: float | Decimal = 5,
@@ -41,14 +82,7 @@ def spike_stream(spark: SparkSession, source: str, folder: str, factor: float |
     """Run over all payment files available under ``source``; returns the current spike set."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        tag = f"epoch={epoch:09d}"
-        batch.select(*STATE_COLUMNS).write.mode("overwrite").parquet(f"{folder}/seen/{tag}")
-        batch.select("cc_num").distinct().write.mode("overwrite").parquet(f"{folder}/touched/{tag}")
-        touched = broadcast_if_small(spark.read.parquet(f"{folder}/touched/{tag}"))
-        history = spark.read.parquet(f"{folder}/seen").where(F.col("epoch") <= epoch).drop("epoch")
-        cards = history.join(touched, "cc_num", "left_semi")
-        all_spending_spikes(cards, factor, rows_per_segment).write.mode("overwrite").parquet(
-            f"{folder}/spikes/{tag}")
+        update_spikes(spark, batch, epoch, folder, factor, rows_per_segment)
 
     run_available(payment_stream(spark, source, files_per_batch), handle, f"{folder}/checkpoint")
     return current_spikes(spark, folder)
