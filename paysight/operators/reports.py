@@ -162,6 +162,38 @@ def fraud_amount_by_category(tx: DataFrame) -> DataFrame:
     ).orderBy(F.col("fraud_amount").desc(), F.col("category").asc_nulls_last())
 
 
+def amount_band_low(amount: str = "amt") -> Column:
+    """Lower edge of an amount's band: 0 below 1 dollar, else the largest power of two <= amount.
+
+    The logarithm only proposes the exponent; exact comparisons with powers of two decide
+    it, so an amount that is exactly a power of two is never put one band too low.
+    Negative amounts (refunds) and NULL amounts have no lower edge.
+    """
+    a = F.col(amount).cast("double")
+    k = F.floor(F.log2(a))
+    k = F.when(F.pow(F.lit(2.0), k) > a, k - 1).when(F.pow(F.lit(2.0), k + 1) <= a, k + 1).otherwise(k)
+    return F.when(a >= 1, F.pow(F.lit(2.0), k)).when(a >= 0, F.lit(0.0)).cast("decimal(12,2)")
+
+
+def fraud_rate_by_amount_band(tx: DataFrame) -> DataFrame:
+    """Fraud rate per amount band: [0, 1), [1, 2), [2, 4), [4, 8), ... dollars.
+
+    Refunds (negative amounts) form one band with ``band_low`` NULL and ``band_high`` 0;
+    NULL amounts form a band with both edges NULL.
+    """
+    low = amount_band_low()
+    high = (
+        F.when(F.col("amt") < 0, F.lit(0))
+        .when(F.col("amt") < 1, F.lit(1))
+        .otherwise(low * 2)
+        .cast("decimal(12,2)")
+    )
+    banded = tx.select(low.alias("band_low"), high.alias("band_high"), LABEL)
+    return fraud_rate_by(banded, "band_low", "band_high").orderBy(
+        F.col("band_high").asc_nulls_last(), F.col("band_low").asc_nulls_first()
+    )
+
+
 def amount_stats_by_label(tx: DataFrame) -> DataFrame:
     """Mean (exact, rounded once to cents), smallest and largest amount per label."""
     return tx.groupBy(LABEL).agg(

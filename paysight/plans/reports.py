@@ -208,3 +208,7 @@ def card_holder_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_transaction_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.list_transaction_columns(_tx(spark, data_dir))
+
+
+def fraud_rate_by_amount_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.fraud_rate_by_amount_band(_tx(spark, data_dir))
