@@ -11,7 +11,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysight.operators import cards, distribution, quality, reports
+from paysight.operators import bursts, cards, distribution, quality, reports
 from paysight.settings import as_of_date
 from paysight.sources.tables import read_transactions
 
@@ -212,3 +212,8 @@ def list_transaction_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_rate_by_amount_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.fraud_rate_by_amount_band(_tx(spark, data_dir))
+
+
+def card_burst_report(spark: SparkSession, data_dir: str, gap_seconds: int = 600, min_payments: int = 3) -> DataFrame:
+    """Runs of at least ``min_payments`` payments on a card, each within ``gap_seconds`` of the last."""
+    return bursts.card_bursts(_tx(spark, data_dir), gap_seconds, min_payments)

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from paysight.operators import cards
+from paysight.operators import bursts, cards
 from paysight.operators.sequence import payment_order, previous_amounts
 from paysight.sources.tables import read_transactions
 from tests.compare import assert_same_rows
@@ -30,6 +30,16 @@ def test_split_cards_match_one_window_per_card(spark):
             assert_same_rows(got, expected)
 
 
+def test_split_cards_give_the_same_bursts(spark):
+    for folder in ("sf0.01", "odd"):
+        tx = read_transactions(spark, data_dir(folder))
+        expected = bursts.card_bursts(tx, gap_seconds=3 * 86400, min_payments=2).collect()
+        assert expected
+        for rows_per_segment in (5, 60):
+            got = bursts.card_bursts(tx, gap_seconds=3 * 86400, min_payments=2, rows_per_segment=rows_per_segment)
+            assert_same_rows(got.collect(), expected)
+
+
 def test_activity_rank_shares_ranks_and_leaves_gaps(spark):
     rows = [dict(cc_num=c, trans_num=f"{c}-{i}") for c, n in [(1, 3), (2, 3), (3, 2), (4, 2), (5, 1)] for i in range(n)]
     got = cards.card_activity_rank(tx_frame(spark, rows), k=3).collect()
