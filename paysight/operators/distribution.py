@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysight.settings import broadcast_if_small
+
 LABEL = "is_fraud"
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -38,8 +41,10 @@ def amount_box_stats(tx: DataFrame, cap: float | Decimal = 2000) -> DataFrame:
     whisker_low is the smaller of q1 and the smallest amount at or above q1 - 1.5 IQR;
     whisker_high the larger of q3 and the largest amount at or below q3 + 1.5 IQR.
     """
-    hist = _histogram(_kept(tx, cap))
-    running = Window.partitionBy(LABEL).orderBy("amt").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Distinct amounts below the cap are whole cents, so the histogram is bounded; it is
+    # kept (spilling to disk) because both the quartiles and the whiskers read it.
+    hist = _histogram(_kept(tx, cap)).persist(StorageLevel.MEMORY_AND_DISK)
+    running =Window.partitionBy(LABEL).orderBy("amt").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = hist.select(
         LABEL, "amt", "_c",
         F.sum("_c").over(Window.partitionBy(LABEL)).alias("_n"),
@@ -62,10 +67,10 @@ def amount_box_stats(tx: DataFrame, cap: float | Decimal = 2000) -> DataFrame:
         frac = pos - F.floor(pos)
         lo, hi = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
         quart.append((lo + frac * (hi - lo)).alias(name))
-    quartiles = per_label.select(*quart).withColumn("_iqr", F.col("q3") - F.col("q1"))
+    # One row per label (at most three): computed once, then broadcast.
+    quartiles = broadcast_if_small(per_label.select(*quart).withColumn("_iqr", F.col("q3") - F.col("q1")))
 
-    # One row per label (at most three), so broadcasting it is bounded.
-    fenced = hist.join(F.broadcast(quartiles), LABEL).groupBy(LABEL).agg(
+    fenced = hist.join(quartiles, LABEL).groupBy(LABEL).agg(
         F.min(F.when(F.col("amt").cast("double") >= F.col("q1") - 1.5 * F.col("_iqr"), F.col("amt").cast("double")))
         .alias("_low"),
         F.max(F.when(F.col("amt").cast("double") <= F.col("q3") + 1.5 * F.col("_iqr"), F.col("amt").cast("double")))
