@@ -9,5 +9,3 @@ Sub-packages:
 - ``plans``: whole jobs that read a data folder, run operators and store their outputs.
 - ``streaming``: the same reports and loads as Structured Streaming queries.
 """
-
-__all__ = ["schema", "settings"]

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 # Earth radius in miles used by the distance formulas.
 EARTH_RADIUS_MILES = 3959.0
 
-HOME = ("lat", "long")
-MERCHANT = ("merch_lat", "merch_long")
-
 
 def _clamp(x: Column, low: float, high: float) -> Column:
     # ``when`` keeps NULL as NULL, unlike ``least``/``greatest`` which skip it.

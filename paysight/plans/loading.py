@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysight.schema import COLUMN_NAMES
 from paysight.settings import new_run_folder
 from paysight.sources import loading
+from paysight.sources.csv_files import write_transactions
 from paysight.sources.store import VersionedTables
 from paysight.sources.tables import PAYMENT_FEED, read_table, read_transactions
 
@@ -53,5 +54,5 @@ def merge_payment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the payment table to an empty target table and return the target's rows."""
     target = f"{new_run_folder(spark, 'export_transactions')}/target"
-    read_transactions(spark, data_dir).write.mode("append").parquet(target)
+    write_transactions(read_transactions(spark, data_dir), target, mode="append")
     return spark.read.parquet(target).select(*COLUMN_NAMES)

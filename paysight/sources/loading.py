@@ -15,8 +15,6 @@ from paysight.schema import COLUMN_NAMES
 from paysight.settings import broadcast_if_small
 from paysight.sources import feed as fd
 
-SOURCE_COLUMNS = ["source_file", "received_at"]
-
 
 def stage(feed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Parse and check every line once; write staging, quarantine and reception status.

@@ -78,6 +78,3 @@ def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
         raise FileNotFoundError(f"no snapshot in {folder}")
     return spark.read.parquet(f"{folder}/{done[-1]}")
 
-
-def epoch_column(epoch: int):
-    return F.lit(epoch).cast("long")
