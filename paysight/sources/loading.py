@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from paysight.schema import COLUMN_NAMES
 from paysight.settings import broadcast_if_small
 from paysight.sources import feed as fd
+from paysight.sources.store import exists, write_once
 
 
 def stage(feed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -27,11 +28,11 @@ def stage(feed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame
     checked = fd.check_records(feed, include_headers=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         records = checked.where(F.col("line_no") > 1)
-        records.where("is_valid").select("line_id", *fd.RECEPTION, "line_no", *COLUMN_NAMES).write.mode(
-            "overwrite").parquet(f"{folder}/staging")
-        records.where(~F.col("is_valid")).select("line_id", *fd.RECEPTION, "line_no", "reason").write.mode(
-            "overwrite").parquet(f"{folder}/quarantine")
-        fd.reception_status(checked).write.mode("overwrite").parquet(f"{folder}/receptions")
+        write_once(records.where("is_valid").select("line_id", *fd.RECEPTION, "line_no", *COLUMN_NAMES),
+                   f"{folder}/staging")
+        write_once(records.where(~F.col("is_valid")).select("line_id", *fd.RECEPTION, "line_no", "reason"),
+                   f"{folder}/quarantine")
+        write_once(fd.reception_status(checked), f"{folder}/receptions")
     finally:
         checked.unpersist()
     return (spark.read.parquet(f"{folder}/staging"), spark.read.parquet(f"{folder}/quarantine"),
@@ -68,12 +69,9 @@ def load_files(feed: DataFrame, folder: str, target: str) -> tuple[DataFrame, Da
 
 
 def _loaded_names(spark: SparkSession, target: str) -> DataFrame:
-    try:
-        return spark.read.parquet(target).select("source_file").distinct()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], "source_file string")
-        raise
+    if not exists(spark, target):
+        return spark.createDataFrame([], "source_file string")
+    return spark.read.parquet(target).select("source_file").distinct()
 
 
 def resume_load(feed: DataFrame, folder: str, target: str) -> DataFrame:

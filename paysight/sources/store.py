@@ -16,6 +16,29 @@ from pyspark.sql import DataFrame, SparkSession
 MARKER = "_COMMITTED"
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet to ``path`` unless a completed write is already there.
+
+    Makes a step idempotent when it is repeated (a replayed micro-batch, a restarted job)
+    without ever deleting anything: a completed earlier write (marked ``_SUCCESS``) is kept
+    and the step skipped; otherwise the rows are appended, which after a write that failed
+    before committing adds them exactly once.
+    """
+    if not exists(df.sparkSession, f"{path.rstrip('/')}/_SUCCESS"):
+        df.write.mode("append").parquet(path)
+
+
 class VersionedTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

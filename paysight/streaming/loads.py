@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from paysight.schema import COLUMN_NAMES
 from paysight.sources import loading
+from paysight.sources.store import write_once
 from paysight.streaming.sources import feed_stream, run_available
 
 
@@ -28,8 +29,7 @@ def load_stream(spark: SparkSession, source: str, folder: str, files_per_batch:
         batch_folder = f"{folder}/batches/epoch={epoch:09d}"
         loading.resume_load(batch, batch_folder, target)
         status = spark.read.parquet(f"{batch_folder}/receptions")
-        status.where(F.col("first_bad_line").isNotNull()).write.mode("overwrite").parquet(
-            f"{folder}/quarantine/epoch={epoch:09d}")
+        write_once(status.where(F.col("first_bad_line").isNotNull()), f"{folder}/quarantine/epoch={epoch:09d}")
 
     run_available(feed_stream(spark, source, files_per_batch), handle, f"{folder}/checkpoint")
     return spark.read.parquet(target).select(*COLUMN_NAMES)

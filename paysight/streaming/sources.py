@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysight.schema import transaction_schema
+from paysight.sources.store import write_once
 
 FEED_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -43,7 +44,8 @@ def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], c
                   output_mode: str = "append") -> None:
     """Process everything available now through ``handle(batch, epoch)``, then stop.
 
-    ``handle`` must be idempotent per epoch: after a failure Spark replays the last epoch.
+    ``handle`` must be idempotent per epoch: after a failure Spark replays the last epoch
+    (``paysight.sources.store.write_once`` makes a write idempotent).
     """
     query = (
         stream.writeStream.outputMode(output_mode)
@@ -59,7 +61,7 @@ def write_snapshot(folder: str) -> Callable[[DataFrame, int], None]:
     """A batch handler that stores each epoch's complete result as ``folder/epoch=<n>``."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/epoch={epoch:09d}")
+        write_once(batch, f"{folder}/epoch={epoch:09d}")
 
     return handle
 

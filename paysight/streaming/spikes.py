@@ -11,8 +11,9 @@ micro-batch (epoch) therefore:
    skew-safe previous-amount operator, and stores the tail's spikes (``spikes``).
 
 A spike stored at an epoch stays valid until a later epoch touches its card at or before
-its position; the current set keeps exactly those. Every write is keyed by the epoch, so
-a replayed batch overwrites its own output and a restarted query continues correctly.
+its position; the current set keeps exactly those. Every write is keyed by the epoch and
+skipped when already complete, so a replayed batch or a restarted query neither loses
+nor doubles anything, and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from paysight.operators.sequence import DEFAULT_ROWS_PER_SEGMENT, order_key, previous_amounts, spike_condition
 from paysight.schema import TIME
 from paysight.settings import broadcast_if_small
+from paysight.sources.store import write_once
 from paysight.streaming.sources import payment_stream, run_available
 
 STATE_COLUMNS = ["cc_num", TIME, "trans_num", "amt", "is_fraud"]
@@ -39,10 +41,9 @@ def update_spikes(spark: SparkSession, batch: DataFrame, epoch: int, folder: str
                   factor: float | Decimal = 5, rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT) -> None:
     """Fold one micro-batch of payments into the stored history and spike set."""
     tag = _tag(epoch)
-    batch.select(*STATE_COLUMNS).write.mode("overwrite").parquet(f"{folder}/seen/{tag}")
+    write_once(batch.select(*STATE_COLUMNS), f"{folder}/seen/{tag}")
     new = spark.read.parquet(f"{folder}/seen/{tag}")
-    new.groupBy("cc_num").agg(F.min(order_key()).alias("from_key")).write.mode("overwrite").parquet(
-        f"{folder}/touched/{tag}")
+    write_once(new.groupBy("cc_num").agg(F.min(order_key()).alias("from_key")), f"{folder}/touched/{tag}")
     starts = broadcast_if_small(spark.read.parquet(f"{folder}/touched/{tag}"))
 
     history = (
@@ -57,11 +58,8 @@ def update_spikes(spark: SparkSession, batch: DataFrame, epoch: int, folder: str
         .select("_r.*", F.lit(False).alias("_tail"))
     )
     recomputed = previous_amounts(tail.unionByName(before), rows_per_segment, extra=("trans_num", "_tail"))
-    (
-        recomputed.where(F.col("_tail") & spike_condition(factor))
-        .select(*OUTPUT_COLUMNS, "trans_num")
-        .write.mode("overwrite").parquet(f"{folder}/spikes/{tag}")
-    )
+    write_once(recomputed.where(F.col("_tail") & spike_condition(factor)).select(*OUTPUT_COLUMNS, "trans_num"),
+               f"{folder}/spikes/{tag}")
 
 
 def current_spikes(spark: SparkSession, folder: str) -> DataFrame:
