@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysight.operators.features import FEATURES
+from paysight.settings import checkpoint_dir
 
 LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
@@ -38,6 +39,8 @@ def assemble(df: DataFrame) -> DataFrame:
 
 
 def _fit(estimator, train: DataFrame):
+    # Iterative training checkpoints its intermediate state to the shared checkpoint folder.
+    checkpoint_dir(train.sparkSession)
     data = assemble(train).select("features", "label", "weight").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return estimator.fit(data)
@@ -57,9 +60,12 @@ def train_logistic(train: DataFrame, max_iter: int = 1000, tol: float = 1e-10):
 
 def train_forest(train: DataFrame, trees: int = 100, seed: int = 42, max_depth: int = 30):
     """Weighted random forest, 2 of 7 features tried per split."""
+    # Deep trees: each row's node id is cached (and checkpointed every 10 levels) instead of
+    # shipping the trees to the tasks at every level.
     rf = RandomForestClassifier(
         featuresCol="features", labelCol="label", weightCol="weight", numTrees=trees, maxDepth=max_depth,
         maxBins=TREE_BINS, featureSubsetStrategy="2", seed=seed, minInstancesPerNode=1,
+        cacheNodeIds=True, checkpointInterval=10,
     )
     return _fit(rf, train)
 

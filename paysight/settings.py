@@ -95,7 +95,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     lineage. Beyond ``max_rows`` it is returned as is and joins on it shuffle both sides,
     with adaptive execution splitting skewed partitions.
     """
+    return sized_broadcast(df, max_rows)[0]
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, int]:
+    """``broadcast_if_small`` that also returns the table's row count."""
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    n = df.count()
+    return (F.broadcast(df) if n <= max_rows else df), n
