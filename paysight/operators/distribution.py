@@ -121,8 +121,11 @@ def approx_median_amount_by_category(tx: DataFrame, accuracy: int = APPROX_ACCUR
 
 
 def approx_distinct_cards_by_category(tx: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Rows and estimated distinct cards per category (HyperLogLog++ sketches)."""
+    """Rows and estimated distinct cards per category (HyperLogLog++ sketches).
+
+    The estimate is kept within its known bounds: at least 1, at most the group's rows.
+    """
     return tx.groupBy("category").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("cc_num", rsd).alias("approx_cards"),
-    )
+        F.approx_count_distinct("cc_num", rsd).alias("_estimate"),
+    ).select("category", "n_rows", F.greatest(F.lit(1), F.least("_estimate", "n_rows")).alias("approx_cards"))

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from paysight.functions import geo
-from paysight.operators import reports
+from paysight.operators import distribution, reports
 from paysight.schema import conform
 from paysight.settings import as_of_date
 from paysight.sources.tables import read_transactions
@@ -58,3 +58,22 @@ def test_length_check_raises_on_a_too_long_state(spark):
     with pytest.raises(Exception):
         conform(tx, check_lengths=True).collect()
     assert conform(tx).first().state == "Oregon"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_answers_stay_within_their_error_bounds(spark, folder):
+    tx = read_transactions(spark, data_dir(folder))
+    exact = {r.category: r.n for r in tx.groupBy("category").agg(F.countDistinct("cc_num").alias("n")).collect()}
+    for r in distribution.approx_distinct_cards_by_category(tx).collect():
+        assert 1 <= r.approx_cards <= r.n_rows
+        assert abs(r.approx_cards - exact[r.category]) <= 0.05 * exact[r.category]
+    amounts = {}
+    for r in tx.where("amt IS NOT NULL AND is_fraud IS NOT NULL").select("is_fraud", "amt").collect():
+        amounts.setdefault(r.is_fraud, []).append(r.amt)
+    for r in distribution.approx_amount_quartiles(tx).collect():
+        values = sorted(amounts[r.is_fraud])
+        n = len(values)
+        assert r.n == n and r.q1 <= r.median <= r.q3
+        for p, v in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(k - p * n) for k in ranks) <= max(1, 0.01 * n)
