@@ -2,13 +2,13 @@
 
 Jobs that store tables (splits, models, dashboards, loaded payments) write below a
 *workspace* folder. It is taken, in this order, from the session setting
-``paysight.workspace``, or a ``paysight`` folder inside the cluster's shared
-``spark.checkpoint.dir``. Only a local-mode session with neither set gets a fresh
+``spark.paysight.workspace`` (set with ``--conf`` like any Spark setting), or a
+``paysight`` folder inside the cluster's shared ``spark.checkpoint.dir``. Only a local-mode session with neither set gets a fresh
 temporary folder, which is also made its checkpoint folder; on a cluster that case is
 an error, because a machine-local folder is not visible to executors.
 
 Reports by holder age depend on the run date. It is the ``as_of`` argument when given,
-else the session setting ``paysight.as_of``, else the environment variable
+else the session setting ``spark.paysight.as_of``, else the environment variable
 ``PAYSIGHT_AS_OF``, else the current date.
 """
 
@@ -23,8 +23,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WORKSPACE_CONF = "paysight.workspace"
-AS_OF_CONF = "paysight.as_of"
+WORKSPACE_CONF = "spark.paysight.workspace"
+AS_OF_CONF = "spark.paysight.as_of"
 AS_OF_ENV = "PAYSIGHT_AS_OF"
 
 # Row count up to which a derived lookup table is broadcast to every task.

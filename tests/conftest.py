@@ -31,8 +31,8 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .config("paysight.workspace", os.path.join(scratch, "workspace"))
-        .config("paysight.as_of", "2027-01-01")
+        .config("spark.paysight.workspace", os.path.join(scratch, "workspace"))
+        .config("spark.paysight.as_of", "2027-01-01")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
