@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysight.operators import features as fx
-from paysight.operators import models
+from paysight.operators import metrics, models
 from paysight.operators.split import class_quotas, stratified_split
 from paysight.plans.modeling import ModelingRun, score_payments_of, train_and_compare_models
 from tests.conftest import data_dir
@@ -103,6 +103,14 @@ def test_importances_sum_to_one(small_run):
     assert all(0 <= v <= 1 for _, v in values)
 
 
+def test_forest_ranks_fraud_well_above_chance_with_amount_first(spark):
+    run = ModelingRun(spark, data_dir("sf0.01"))
+    scored = models.score(run.forest, run.test_rows(), models.FOREST)
+    auc = metrics.roc_auc(scored, ["model"]).first().roc_auc
+    assert auc > 0.75
+    assert models.importances(run.forest)[0][0] == "amt"
+
+
 def test_comparison_laws(spark):
     rows = train_and_compare_models(spark, data_dir("sf0.001")).collect()
     assert {r.model for r in rows} == {models.LOGISTIC, models.FOREST, models.BOOSTED}
