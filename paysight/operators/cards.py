@@ -8,12 +8,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysight.functions.rates import fraud_count, rate_pct
+from paysight.operators.ordering import asc, desc, ordered
 from paysight.operators.sequence import (
     DEFAULT_ROWS_PER_SEGMENT, payment_order, previous_amounts, spike_condition,
 )
 from paysight.schema import TIME
 
 
+def for_card(tx: DataFrame, cc_num: int) -> DataFrame:
+    """One card's payments; the equality filter reaches the Parquet scan (row-group statistics)."""
+    return tx.where(F.col("cc_num") == F.lit(cc_num))
+
+
 def _card_counts(tx: DataFrame) -> DataFrame:
     return tx.groupBy("cc_num").agg(
         F.count(F.lit(1)).alias("total_transactions"), fraud_count().alias("fraud_count")
@@ -25,11 +31,8 @@ def top_cards(tx: DataFrame, k: int = 10) -> DataFrame:
 
     Plans as a per-task top-k over the card counts, so only k rows per task meet.
     """
-    return (
-        tx.groupBy("cc_num").agg(F.count(F.lit(1)).alias("total_transactions"))
-        .orderBy(F.col("total_transactions").desc(), F.col("cc_num").asc())
-        .limit(k)
-    )
+    counts = tx.groupBy("cc_num").agg(F.count(F.lit(1)).alias("total_transactions"))
+    return ordered(counts, [desc("total_transactions"), asc("cc_num")], k)
 
 
 def busiest_card(tx: DataFrame) -> DataFrame:
@@ -44,7 +47,7 @@ def card_activity_rank(tx: DataFrame, k: int = 10) -> DataFrame:
     count is itself among them, so the rank equals the rank over all cards, without
     moving every card into one task.
     """
-    top = _card_counts(tx).orderBy(F.col("total_transactions").desc(), F.col("cc_num").asc()).limit(k)
+    top = ordered(_card_counts(tx), [desc("total_transactions"), asc("cc_num")], k)
     rank = F.rank().over(Window.orderBy(F.col("total_transactions").desc())).cast("int")
     return top.select("cc_num", "total_transactions", "fraud_count", rank.alias("rank_by_activity")).orderBy(
         "rank_by_activity", "cc_num"
@@ -53,13 +56,12 @@ def card_activity_rank(tx: DataFrame, k: int = 10) -> DataFrame:
 
 def top_cards_by_fraud_amount(tx: DataFrame, k: int = 1) -> DataFrame:
     """Cards with the largest exact sum of fraud amounts."""
-    return (
+    sums = (
         tx.where(F.col("is_fraud") & F.col("amt").isNotNull())
         .groupBy("cc_num")
         .agg(F.sum("amt").cast("decimal(20,2)").alias("fraud_amount"))
-        .orderBy(F.col("fraud_amount").desc(), F.col("cc_num").asc())
-        .limit(k)
     )
+    return ordered(sums, [desc("fraud_amount"), asc("cc_num")], k)
 
 
 def card_history(tx: DataFrame, cc_num: int, k: int = 20) -> DataFrame:
@@ -68,12 +70,7 @@ def card_history(tx: DataFrame, cc_num: int, k: int = 20) -> DataFrame:
     The card filter reaches the Parquet scan. Only the first k payments are sorted out
     (a top-k); the previous amount of each is the one before it among those k.
     """
-    first_k = (
-        tx.where(F.col("cc_num") == F.lit(cc_num))
-        .select("cc_num", TIME, "trans_num", "amt", "is_fraud")
-        .orderBy(*payment_order())
-        .limit(k)
-    )
+    first_k = ordered(for_card(tx, cc_num).select("cc_num", TIME, "trans_num", "amt", "is_fraud"), payment_order(), k)
     w = Window.orderBy(*payment_order())
     return (
         first_k.withColumn("prev_amt", F.lag("amt").over(w))
@@ -86,15 +83,8 @@ def spending_spikes(
     tx: DataFrame, factor: float | Decimal = 5, k: int = 20, rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT
 ) -> DataFrame:
     """The k largest payments above ``factor`` times the card's previous payment, by amount."""
-    return (
-        previous_amounts(tx, rows_per_segment)
-        .where(spike_condition(factor))
-        .orderBy(
-            F.col("amt").desc(), F.col("cc_num").asc(), F.col(TIME).asc_nulls_last(),
-            F.col("prev_amt").asc_nulls_last(), F.col("is_fraud").asc_nulls_last(),
-        )
-        .limit(k)
-    )
+    spikes = previous_amounts(tx, rows_per_segment).where(spike_condition(factor))
+    return ordered(spikes, [desc("amt"), asc("cc_num"), asc(TIME), asc("prev_amt"), asc("is_fraud")], k)
 
 
 def all_spending_spikes(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from paysight.functions import geo
 from paysight.functions import time as t
 from paysight.functions.rates import fraud_count, mean_amount, pct_share, rate_pct, scaled_mean
+from paysight.operators.ordering import asc, desc, ordered
 from paysight.schema import TIME
 
 LABEL = "is_fraud"
@@ -36,7 +37,7 @@ def fraud_rate_by(tx: DataFrame, *keys: str | Column) -> DataFrame:
 
 
 def _highest_rate_first(df: DataFrame, key: str) -> DataFrame:
-    return df.orderBy(F.col("fraud_rate_pct").desc(), F.col(key).asc_nulls_last())
+    return ordered(df, [desc("fraud_rate_pct"), asc(key)])
 
 
 def check_loaded_counts(tx: DataFrame) -> DataFrame:
@@ -251,7 +252,8 @@ def category_rate_series(tx: DataFrame) -> DataFrame:
 
 def top_fraud_categories(tx: DataFrame, k: int = 5) -> DataFrame:
     """The k categories with the highest rounded fraud rate."""
-    return fraud_rate_by_category(tx).select("category", "fraud_rate_pct").limit(k)
+    rates = fraud_rate_by(tx, "category").select("category", "fraud_rate_pct")
+    return ordered(rates, [desc("fraud_rate_pct"), asc("category")], k)
 
 
 def fraud_payments(tx: DataFrame) -> DataFrame:
