@@ -28,6 +28,7 @@ def _snapshot(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
 
 
 def overview_tables(tx: DataFrame) -> dict[str, DataFrame]:
+    """The overview page's tables over one snapshot: headline figures, rate by category, rate by hour."""
     return {
         "headline": reports.overview_kpis(tx),
         "fraud_rate_by_category": reports.fraud_rate_by_category(tx),
@@ -36,6 +37,7 @@ def overview_tables(tx: DataFrame) -> dict[str, DataFrame]:
 
 
 def deep_dive_tables(tx: DataFrame, as_of) -> dict[str, DataFrame]:
+    """The deep-dive page's tables over one snapshot: amounts by label, rate by gender, rate by age band."""
     return {
         "amount_stats_by_label": reports.amount_stats_by_label(tx),
         "fraud_rate_by_gender": reports.fraud_rate_by_gender(tx),

@@ -114,23 +114,28 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_features(spark: SparkSession, data_dir: str, as_of: str | dt.date | None = None) -> DataFrame:
+    """The seven model features and the label for every payment (category codes stored for scoring)."""
     return ModelingRun(spark, data_dir, as_of).features
 
 
 def stratified_split(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """Seeded, exact 80/20 train/test split of complete feature rows that keeps the fraud ratio; stored."""
     return ModelingRun(spark, data_dir, test_size=test_size, seed=seed).split.select("trans_num", "label", "is_test")
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features z-scored with training-row statistics (stored for scoring), train and test rows."""
     return ModelingRun(spark, data_dir).standardized
 
 
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-balanced weights n / (2 n_class) for the training rows of the stored split."""
     run = ModelingRun(spark, data_dir)
     return fx.balanced_weights(run.train_rows()).select("trans_num", "label", "weight")
 
 
 def positive_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows with fraud weighted by the negative-to-positive ratio, legitimate rows by 1."""
     run = ModelingRun(spark, data_dir)
     return fx.positive_weight(run.train_rows()).select("trans_num", "label", "weight")
 
@@ -142,14 +147,17 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the class-weighted random forest (stored) and report its fraud-class test metrics."""
     return ModelingRun(spark, data_dir).metrics_row(models.FOREST)
 
 
 def train_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train boosted trees with positives weighted by the class ratio (stored) and report test metrics."""
     return ModelingRun(spark, data_dir).metrics_row(models.BOOSTED)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impurity-based importances of the trained forest's seven features, highest first."""
     return spark.createDataFrame(models.importances(ModelingRun(spark, data_dir).forest),
                                  "feature string, importance double")
 
@@ -180,5 +188,6 @@ def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_payments_of(run: ModelingRun) -> DataFrame:
+    """The test rows of ``run`` scored by each of its three models, stored with the run."""
     parts = [run.scores(name) for name in (models.LOGISTIC, models.FOREST, models.BOOSTED)]
     return run._store(parts[0].unionByName(parts[1]).unionByName(parts[2]), "scores")

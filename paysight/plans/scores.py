@@ -15,20 +15,25 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion-matrix cells per model of the score log, zeros included."""
     return metrics.confusion_matrix(_scores(spark, data_dir), BY)
 
 
 def score_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support with accuracy and averages, per model."""
     return metrics.classification_report(_scores(spark, data_dir), BY)
 
 
 def score_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC AUC of each model's fraud score in the score log."""
     return metrics.roc_auc(_scores(spark, data_dir), BY)
 
 
 def score_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of correct predictions per model of the score log."""
     return metrics.accuracy(_scores(spark, data_dir), BY)
 
 
 def compare_scored_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud-class precision, recall, F1 and ROC AUC per model of the score log, best first."""
     return metrics.compare_models(_scores(spark, data_dir), BY)

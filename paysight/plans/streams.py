@@ -20,25 +20,31 @@ def _report(spark: SparkSession, data_dir: str, job: str, build) -> DataFrame:
 
 
 def stream_fraud_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures kept up to date as payment files stream in."""
     return _report(spark, data_dir, "stream_fraud_kpis", reports.fraud_kpis)
 
 
 def stream_hourly_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate per hour of day kept up to date as payment files stream in."""
     return _report(spark, data_dir, "stream_hourly_fraud_rate", reports.hourly_fraud_rate)
 
 
 def stream_category_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate per category kept up to date as payment files stream in."""
     return _report(spark, data_dir, "stream_category_fraud_rate", reports.category_fraud_rate)
 
 
 def stream_hourly_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments and fraud per calendar hour, late payments counted in their own hour."""
     return _report(spark, data_dir, "stream_hourly_window_counts", reports.hourly_window_counts)
 
 
 def stream_payment_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Received payment files loaded as they arrive, once per file name, surviving restarts."""
     return loads.load_stream(spark, table_glob(data_dir, PAYMENT_FEED), new_run_folder(spark, "stream_payment_load"))
 
 
 def stream_spending_spikes(spark: SparkSession, data_dir: str, factor: float = 5) -> DataFrame:
+    """All spending spikes kept current as payments stream in, late payments in time order."""
     folder = new_run_folder(spark, "stream_spending_spikes")
     return spikes.spike_stream(spark, table_glob(data_dir, TRANSACTIONS), folder, factor)
