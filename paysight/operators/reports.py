@@ -195,6 +195,17 @@ def fraud_rate_by_amount_band(tx: DataFrame) -> DataFrame:
     )
 
 
+def fraud_rate_by_distance_band(tx: DataFrame, band_miles: int = 10) -> DataFrame:
+    """Fraud rate per band of home-to-merchant haversine distance, ``band_miles`` wide.
+
+    ``band_start`` is the band's lower edge in whole miles; payments with a missing
+    coordinate form a band with ``band_start`` NULL.
+    """
+    start = (F.floor(geo.haversine_miles() / F.lit(band_miles)) * F.lit(band_miles)).cast("int")
+    banded = tx.select(start.alias("band_start"), LABEL)
+    return fraud_rate_by(banded, "band_start").orderBy(F.col("band_start").asc_nulls_last())
+
+
 def amount_stats_by_label(tx: DataFrame) -> DataFrame:
     """Mean (exact, rounded once to cents), smallest and largest amount per label."""
     return tx.groupBy(LABEL).agg(

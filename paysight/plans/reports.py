@@ -263,3 +263,8 @@ def fraud_rate_by_amount_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_burst_report(spark: SparkSession, data_dir: str, gap_seconds: int = 600, min_payments: int = 3) -> DataFrame:
     """Runs of at least ``min_payments`` payments on a card, each within ``gap_seconds`` of the last."""
     return bursts.card_bursts(_tx(spark, data_dir), gap_seconds, min_payments)
+
+
+def fraud_rate_by_distance_band(spark: SparkSession, data_dir: str, band_miles: int = 10) -> DataFrame:
+    """Fraud rate per band of home-to-merchant distance, ``band_miles`` wide."""
+    return reports.fraud_rate_by_distance_band(_tx(spark, data_dir), band_miles)
