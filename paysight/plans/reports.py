@@ -11,7 +11,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysight.operators import bursts, cards, distribution, quality, reports
+from paysight.operators import bursts, cards, distribution, locations, quality, reports
 from paysight.settings import as_of_date
 from paysight.sources.tables import read_transactions
 
@@ -268,3 +268,9 @@ def card_burst_report(spark: SparkSession, data_dir: str, gap_seconds: int = 600
 def fraud_rate_by_distance_band(spark: SparkSession, data_dir: str, band_miles: int = 10) -> DataFrame:
     """Fraud rate per band of home-to-merchant distance, ``band_miles`` wide."""
     return reports.fraud_rate_by_distance_band(_tx(spark, data_dir), band_miles)
+
+
+def merchant_location_outliers(spark: SparkSession, data_dir: str, factor: float = 3.0,
+                               min_miles: float = 100.0) -> DataFrame:
+    """Payments whose merchant is far from the card's usual merchant area."""
+    return locations.merchant_location_outliers(_tx(spark, data_dir), factor, min_miles)
