@@ -23,7 +23,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_payment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record line's verdict; staging and quarantine tables are written alongside."""
     folder = new_run_folder(spark, "validate_payment_lines")
-    loading.stage(_feed(spark, data_dir), folder)
+    loading.stage(_feed(spark, data_dir), folder, with_status=False)
     return loading.checked_lines(spark, folder)
 
 
@@ -46,7 +46,7 @@ def merge_payment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     table = VersionedTables(spark, f"{folder}/payments")
     # Until a merged version exists, the stored table is the data folder's payment table.
     stored = table.read("rows") if table.current() else read_transactions(spark, data_dir)
-    staged, _, _ = loading.stage(_feed(spark, data_dir), f"{folder}/feed")
+    staged, _, _ = loading.stage(_feed(spark, data_dir), f"{folder}/feed", with_status=False)
     table.commit({"rows": loading.merge_records(stored, staged)})
     return table.read("rows").select(*COLUMN_NAMES)
 

@@ -17,11 +17,12 @@ from paysight.sources import feed as fd
 from paysight.sources.store import exists, write_once
 
 
-def stage(feed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def stage(feed: DataFrame, folder: str, with_status: bool = True) -> tuple[DataFrame, DataFrame, DataFrame | None]:
     """Parse and check every line once; write staging, quarantine and reception status.
 
     Returns (staged valid records, quarantined lines, reception status), read back from
-    ``folder`` so that later steps never parse again.
+    ``folder`` so that later steps never parse again. Without ``with_status`` the
+    per-reception status is neither written nor returned.
     """
     spark = feed.sparkSession
     # Parsed once and kept (spilling to disk) for the three writes below.
@@ -32,11 +33,12 @@ def stage(feed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame
                    f"{folder}/staging")
         write_once(records.where(~F.col("is_valid")).select("line_id", *fd.RECEPTION, "line_no", "reason"),
                    f"{folder}/quarantine")
-        write_once(fd.reception_status(checked), f"{folder}/receptions")
+        if with_status:
+            write_once(fd.reception_status(checked), f"{folder}/receptions")
     finally:
         checked.unpersist()
-    return (spark.read.parquet(f"{folder}/staging"), spark.read.parquet(f"{folder}/quarantine"),
-            spark.read.parquet(f"{folder}/receptions"))
+    status = spark.read.parquet(f"{folder}/receptions") if with_status else None
+    return spark.read.parquet(f"{folder}/staging"), spark.read.parquet(f"{folder}/quarantine"), status
 
 
 def validate_lines(feed: DataFrame) -> DataFrame:
