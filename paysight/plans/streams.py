@@ -41,7 +41,9 @@ def stream_hourly_window_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_payment_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Received payment files loaded as they arrive, once per file name, surviving restarts."""
-    return loads.load_stream(spark, table_glob(data_dir, PAYMENT_FEED), new_run_folder(spark, "stream_payment_load"))
+    folder = new_run_folder(spark, "stream_payment_load")
+    # The data folder's feed table is finished, so its newest reception is decided at the end.
+    return loads.load_stream(spark, table_glob(data_dir, PAYMENT_FEED), folder, complete=True)
 
 
 def stream_spending_spikes(spark: SparkSession, data_dir: str, factor: float = 5) -> DataFrame:

@@ -1,35 +1,115 @@
 """Continuous, exactly-once-per-file-name loading of received payment files.
 
-Each micro-batch of feed lines is staged (parsed once), rejected receptions are written to
-a quarantine table with their first bad line, and the earliest loadable reception of each
-file name not yet stored is appended to the payment table together with its file name.
-Because loaded names are read back from the payment table itself, replaying a batch after
-a failure, or restarting the query any number of times, never loads a name twice.
-
-A reception's lines are expected to arrive in one micro-batch (one received file becomes
-one feed file); a reception split over two batches would be judged on each part.
+Feed lines arrive in reception-time order, but the lines of one reception may be split
+over micro-batches. Each micro-batch therefore only stages its lines (parsed and checked
+once, stored durably per epoch), and receptions are decided once they are complete: a
+reception is complete when a line with a later reception time has been seen. The newest
+reception therefore waits for the next one; a caller that knows the feed is complete (a
+finished file, a table) passes ``complete=True`` to decide it as well.
+
+Deciding takes the pending receptions in reception-time order: those with any invalid
+record go to the quarantine table with their first bad line; of the loadable ones, the
+earliest reception of each file name not yet stored is appended to the payment table
+together with its file name and reception time. Loaded and quarantined receptions are
+read back from those tables, so replaying a batch or restarting the query any number of
+times never decides a reception twice, never loads a name twice, and deletes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysight.schema import COLUMN_NAMES
-from paysight.sources import loading
-from paysight.sources.store import write_once
+from paysight.settings import broadcast_if_small
+from paysight.sources import feed as fd
+from paysight.sources.store import exists, write_once
 from paysight.streaming.sources import feed_stream, run_available
 
+STATUS_COLUMNS = [*fd.RECEPTION, "records", "first_bad_line"]
+
+
+def _decided(spark: SparkSession, folder: str, since=None) -> DataFrame:
+    """Receptions already loaded or quarantined (received at or after ``since``)."""
+    parts = []
+    if exists(spark, f"{folder}/payments"):
+        parts.append(spark.read.parquet(f"{folder}/payments").select(
+            F.col("source_file").alias("file_name"), "received_at"))
+    if exists(spark, f"{folder}/quarantine"):
+        parts.append(spark.read.parquet(f"{folder}/quarantine").select(*fd.RECEPTION))
+    if not parts:
+        return spark.createDataFrame([], "file_name string, received_at timestamp_ntz")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    if since is not None:
+        out = out.where(F.col("received_at") >= F.lit(since))
+    return out.distinct()
+
+
+def decide(spark: SparkSession, folder: str, since=None, before=None) -> None:
+    """Decide the staged, undecided receptions received in [``since``, ``before``)."""
+    if not exists(spark, f"{folder}/lines"):
+        return
+    lines = spark.read.parquet(f"{folder}/lines").drop("epoch")
+    if since is not None:
+        lines = lines.where(F.col("received_at") >= F.lit(since))
+    if before is not None:
+        lines = lines.where(F.col("received_at") < F.lit(before))
+    pending = fd.reception_status(lines).join(
+        broadcast_if_small(_decided(spark, folder, since)), fd.RECEPTION, "left_anti")
+    pending = broadcast_if_small(pending.select(*STATUS_COLUMNS))
+    if pending.count() == 0:
+        return
+    rejected = pending.where(F.col("first_bad_line").isNotNull())
+    rejected.write.mode("append").parquet(f"{folder}/quarantine/decision={uuid.uuid4().hex}")
 
-def load_stream(spark: SparkSession, source: str, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Run the load over all feed files available under ``source``; returns the stored rows."""
     target = f"{folder}/payments"
+    names = pending.select("file_name").distinct()
+    loaded = (
+        spark.read.parquet(target).select(F.col("source_file").alias("file_name"))
+        .join(F.broadcast(names), "file_name", "left_semi").distinct()
+        if exists(spark, target) else spark.createDataFrame([], "file_name string")
+    )
+    chosen = fd.earliest_per_file(
+        fd.loadable_receptions(pending).join(broadcast_if_small(loaded), "file_name", "left_anti")
+    ).select(*fd.RECEPTION)
+    rows = (
+        lines.where(F.col("line_no") > 1)
+        .join(broadcast_if_small(chosen), fd.RECEPTION, "left_semi")
+        .select(*COLUMN_NAMES, F.col("file_name").alias("source_file"), "received_at")
+    )
+    rows.write.mode("append").parquet(target)
+
+
+def _newest(spark: SparkSession, folder: str, below_epoch: int | None = None):
+    if not exists(spark, f"{folder}/lines"):
+        return None
+    lines = spark.read.parquet(f"{folder}/lines")
+    if below_epoch is not None:
+        lines = lines.where(F.col("epoch") < below_epoch)
+    return lines.agg(F.max("received_at")).first()[0]
+
+
+def load_stream(spark: SparkSession, source: str, folder: str, files_per_batch: int = 1,
+                complete: bool = False) -> DataFrame:
+    """Run the load over all feed files available under ``source``; returns the stored rows.
+
+    With ``complete`` the input is known to be whole, and the newest receptions, still
+    waiting for a later one, are decided too.
+    """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch_folder = f"{folder}/batches/epoch={epoch:09d}"
-        loading.resume_load(batch, batch_folder, target)
-        status = spark.read.parquet(f"{batch_folder}/receptions")
-        write_once(status.where(F.col("first_bad_line").isNotNull()), f"{folder}/quarantine/epoch={epoch:09d}")
+        write_once(fd.check_records(batch, include_headers=True), f"{folder}/lines/epoch={epoch:09d}")
+        # Receptions older than the newest one seen before this batch are already decided.
+        decide(spark, folder, since=_newest(spark, folder, below_epoch=epoch), before=_newest(spark, folder))
 
     run_available(feed_stream(spark, source, files_per_batch), handle, f"{folder}/checkpoint")
+    if complete:
+        decide(spark, folder, since=_newest(spark, folder))
+    target = f"{folder}/payments"
+    if not exists(spark, target):
+        return spark.createDataFrame([], ", ".join(f"`{c}` {t}" for c, t in fd.TRANSACTION_COLUMNS))
     return spark.read.parquet(target).select(*COLUMN_NAMES)

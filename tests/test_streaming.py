@@ -44,6 +44,23 @@ def test_streamed_spikes_place_late_rows_by_time_and_survive_a_restart(spark, tm
     assert_same_rows(got, cards.all_spending_spikes(tx).collect())
 
 
+def test_receptions_split_over_micro_batches_load_whole(spark, tmp_path):
+    feed = read_table(spark, data_dir("sf0.01"), "payment_feed")
+    # Lines in reception-time order, cut into seven files of consecutive lines: file edges
+    # fall inside receptions, so receptions straddle micro-batches.
+    ordered_ids = [r.line_id for r in feed.orderBy("received_at", "file_name", "line_no").select("line_id").collect()]
+    size = len(ordered_ids) // 7 + 1
+    source = tmp_path / "feed"
+    for i in range(7):
+        chunk = ordered_ids[i * size:(i + 1) * size]
+        feed.where(F.col("line_id").isin(chunk)).coalesce(1).write.parquet(str(source / f"f{i}"))
+    folder = str(tmp_path / "load")
+    loads.load_stream(spark, str(source / "f[0-3]"), folder)
+    got = loads.load_stream(spark, str(source / "f*"), folder, complete=True)
+    want = loading.resume_load(feed, str(tmp_path / "batch"), str(tmp_path / "batch_target"))
+    assert_same_rows(got.collect(), want.collect())
+
+
 def test_streamed_load_equals_the_batch_resume_load(spark, tmp_path):
     feed = read_table(spark, data_dir("sf0.01"), "payment_feed")
     source = tmp_path / "feed"
@@ -52,6 +69,6 @@ def test_streamed_load_equals_the_batch_resume_load(spark, tmp_path):
         feed.where(F.col("received_at").isin(chunk)).coalesce(1).write.parquet(str(source / f"f{i}"))
     folder = str(tmp_path / "load")
     loads.load_stream(spark, str(source / "f0"), folder)
-    got = loads.load_stream(spark, str(source / "f*"), folder)
+    got = loads.load_stream(spark, str(source / "f*"), folder, complete=True)
     want = loading.resume_load(feed, str(tmp_path / "batch"), str(tmp_path / "batch_target"))
     assert_same_rows(got.collect(), want.collect())
