@@ -3,6 +3,7 @@
 Every run writes below its own folder of the workspace (see ``paysight.settings``):
 
 - ``category_codes``: the lookup table used for training and later scoring,
+- ``features``: the seven features and the label of every payment,
 - ``split``: complete feature rows with ``is_test``, read back by all later steps so they
   use the same rows even if an executor is lost,
 - ``excluded``: the number of rows left out for a NULL feature or label,
@@ -54,7 +55,9 @@ class ModelingRun:
 
     @cached_property
     def features(self) -> DataFrame:
-        return fx.build_features(self.transactions, self.codes, self.as_of)
+        # Stored once: the counts, the split and the training read this narrow table
+        # instead of recomputing features from the payment table each time.
+        return self._store(fx.build_features(self.transactions, self.codes, self.as_of), "features")
 
     @cached_property
     def split(self) -> DataFrame:
