@@ -44,6 +44,20 @@ def test_streamed_spikes_place_late_rows_by_time_and_survive_a_restart(spark, tm
     assert_same_rows(got, cards.all_spending_spikes(tx).collect())
 
 
+def test_streamed_spikes_for_payments_in_time_order_with_a_late_file(spark, tmp_path):
+    tx = read_transactions(spark, data_dir("sf0.01"))
+    source = tmp_path / "ordered"
+    late = F.pmod(F.xxhash64("trans_num"), F.lit(20)) == 0
+    months = sorted({r.m for r in tx.select(F.trunc(F.col("trans_date_trans_time").cast("date"), "month").alias("m"))
+                     .distinct().collect() if r.m is not None})
+    month = F.trunc(F.col("trans_date_trans_time").cast("date"), "month")
+    for i, m in enumerate(months):
+        tx.where((month == m) & ~late).coalesce(1).write.parquet(str(source / f"f{i:02d}"))
+    tx.where(late | F.col("trans_date_trans_time").isNull()).coalesce(1).write.parquet(str(source / "f99"))
+    got = spikes.spike_stream(spark, str(source / "f*"), str(tmp_path / "spikes"), files_per_batch=3)
+    assert_same_rows(got.collect(), cards.all_spending_spikes(tx).collect())
+
+
 def test_receptions_split_over_micro_batches_load_whole(spark, tmp_path):
     feed = read_table(spark, data_dir("sf0.01"), "payment_feed")
     # Lines in reception-time order, cut into seven files of consecutive lines: file edges
