@@ -241,24 +241,24 @@ def distance_by_category(tx: DataFrame) -> DataFrame:
     )
 
 
+def rate_series(rows: DataFrame, key: str) -> DataFrame:
+    """Unrounded fraud percentage per value of ``key``, over rows with a key and a label.
+
+    The chart series: rows without a label are left out of the share, unlike the rounded
+    reports, which count them as not fraud.
+    """
+    kept = rows.where(F.col(key).isNotNull() & F.col(LABEL).isNotNull())
+    return kept.groupBy(key).agg((F.lit(100.0) * fraud_count() / F.count(F.lit(1))).alias("fraud_rate_pct"))
+
+
 def hourly_rate_series(tx: DataFrame) -> DataFrame:
     """Unrounded fraud percentage per hour, over rows with a time and a label, in hour order."""
-    kept = tx.where(F.col(TIME).isNotNull() & F.col(LABEL).isNotNull())
-    return (
-        kept.groupBy(t.hour_of_day().alias("hour_of_day"))
-        .agg((F.lit(100.0) * fraud_count() / F.count(F.lit(1))).alias("fraud_rate_pct"))
-        .orderBy("hour_of_day")
-    )
+    return rate_series(exploration_rows(tx), "hour_of_day").orderBy("hour_of_day")
 
 
 def category_rate_series(tx: DataFrame) -> DataFrame:
     """Unrounded fraud percentage per category, over rows with a category and a label."""
-    kept = tx.where(F.col("category").isNotNull() & F.col(LABEL).isNotNull())
-    return (
-        kept.groupBy("category")
-        .agg((F.lit(100.0) * fraud_count() / F.count(F.lit(1))).alias("fraud_rate_pct"))
-        .orderBy(F.col("fraud_rate_pct").desc(), F.col("category").asc())
-    )
+    return rate_series(tx, "category").orderBy(F.col("fraud_rate_pct").desc(), F.col("category").asc())
 
 
 def top_fraud_categories(tx: DataFrame, k: int = 5) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paysight.operators import cards, distribution, reports
 from paysight.settings import as_of_date, new_run_folder, workspace
@@ -113,10 +112,8 @@ def explore_fraud_patterns(spark: SparkSession, data_dir: str, cap: float = 2000
     folder = new_run_folder(spark, "explore_fraud_patterns")
     reports.exploration_rows(read_transactions(spark, data_dir)).write.parquet(f"{folder}/exploration_rows")
     rows = spark.read.parquet(f"{folder}/exploration_rows")
-    hourly = rows.where(F.col("hour_of_day").isNotNull() & F.col("is_fraud").isNotNull()).groupBy("hour_of_day").agg(
-        (F.lit(100.0) * F.count_if("is_fraud") / F.count(F.lit(1))).alias("fraud_rate_pct")).orderBy("hour_of_day")
     tables = {
-        "hourly_rate_series": hourly,
+        "hourly_rate_series": reports.rate_series(rows, "hour_of_day").orderBy("hour_of_day"),
         "category_rate_series": reports.category_rate_series(rows),
         "amount_box_stats": distribution.amount_box_stats(rows, cap),
     }
