@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -19,16 +20,13 @@ from pyspark.sql import functions as F
 
 from paysight.llm.batches import by_bytes, byte_slices
 
-# White space, if any, and what follows it up to the next white space. Python also counts the
-# separators U+001C to U+001F as white space; tokenizers don't.
-PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 BATCH_CHARS = 1 << 18
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 1_200_000
 KNOWN_CHARS = 64
 
 
 def can_split(tokenizer_path: str) -> bool:
-    """Whether encoding white-space-led pieces alone gives the tokens of the whole text.
+    """Whether texts may be cut between a visible character and a space without changing tokens.
 
     True for byte-level tokenizers that neither rewrite the text nor add a space in front of
     it, and whose added tokens hold no white space and take none from their surroundings.
@@ -49,50 +47,89 @@ def can_split(tokenizer_path: str) -> bool:
 
 
 class PieceEncoder:
-    """Encodes texts by a ``tokenizers`` file and remembers ``keep(ids)`` of frequent pieces."""
+    """Encodes texts by a ``tokenizers`` file, each distinct piece of a batch once.
 
-    def __init__(self, path: str, keep: Callable):
+    Texts are cut in front of single spaces. Ids of pieces are remembered from batch to batch,
+    or only their number with ``lengths_only``.
+    """
+
+    def __init__(self, path: str, lengths_only: bool = False):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.keep, self.split, self.known = keep, can_split(path), {}
+        self.keep = len if lengths_only else np.ndarray.tobytes
+        self.split, self.known = can_split(path), {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def _encode(self, texts) -> Iterator[tuple]:
+    def _ids(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         for group in by_bytes(texts, BATCH_CHARS):
-            for text, found in zip(group, self.tokenizer.encode_batch_fast(group, add_special_tokens=False)):
-                yield text, self.keep(found)
-
-    def pieces(self, texts: list[str]) -> Iterator[list]:
-        """For each text, what was kept of its pieces, in order."""
-        if not self.split:
-            yield from ([kept] for _, kept in self._encode(texts))
-            return
-        for group in by_bytes(texts, 4 * BATCH_CHARS):
-            if len(self.known) > KNOWN_PIECES:
-                self.known.clear()
-            cut = [PIECE.findall(text) for text in group]
-            new = {piece for pieces in cut for piece in pieces}.difference(self.known)
-            self.known.update(self._encode(new))
-            yield from ([self.known[piece] for piece in pieces] for pieces in cut)
-            for piece in new:
-                if len(piece) > KNOWN_CHARS:
-                    del self.known[piece]
+            for found in self.tokenizer.encode_batch_fast(group, add_special_tokens=False):
+                yield np.array(found.ids, "<u4")
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode the pieces, each after a space, as one text, and cut its ids where they end."""
+        for group in by_bytes(pieces, BATCH_CHARS):
+            (ids,) = self._ids(["".join([" " + piece for piece in group])])
+            ends = np.cumsum([1 + len(piece.encode()) for piece in group])
+            cuts = [0, *(np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1).tolist()]
+            self.known.update((piece, self.keep(ids[a:b])) for piece, a, b in zip(group, cuts, cuts[1:]))
+
+    def encode(self, texts: pa.Array) -> tuple[list, np.ndarray, np.ndarray]:
+        """What is kept of each distinct piece, which piece stands where, and where texts begin."""
+        fields = pc.split_pattern(texts, " ") if self.split else pa.array([[""]] * len(texts), pa.list_(pa.string()))
+        starts = fields.offsets.to_numpy().astype(np.int64)
+        starts -= starts[0]
+        coded = fields.flatten().dictionary_encode()
+        pieces = coded.dictionary.to_pylist()
+        index = coded.indices.to_numpy().astype(np.int64)
+        # A cut is safe only behind a visible character; texts with any other cut are encoded whole.
+        loose = np.array([not piece or piece[-1].isspace() for piece in pieces], bool)[index]
+        whole = np.diff(np.concatenate([[0], np.cumsum(loose)])[starts]) > 0
+        if len(self.known) > KNOWN_PIECES:
+            self.known.clear()
+        self._learn([piece for piece in pieces if piece not in self.known])
+        kept = [self.known[piece] for piece in pieces]
+        for piece in pieces:
+            if len(piece) > KNOWN_CHARS:
+                del self.known[piece]
+        kept.append(self.keep(np.zeros(0, "<u4")))
+        index[np.repeat(whole, np.diff(starts))] = len(kept) - 1
+        # A text's first piece has no space in front of it.
+        index[starts[:-1]] = len(kept) + np.arange(len(texts))
+        first = pc.if_else(pa.array(whole), texts, pc.list_element(fields, 0)).to_pylist()
+        return kept + [self.keep(ids) for ids in self._ids(first)], index, starts
+
+    def lengths(self, texts: pa.Array) -> np.ndarray:
+        """Number of tokens of each text."""
+        kept, index, starts = self.encode(texts)
+        total = np.concatenate([[0], np.cumsum(np.array(kept, np.int64)[index])])
+        return np.diff(total[starts])
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in a row, and where each text's ids begin."""
+        kept, index, starts = self.encode(texts)
+        sizes = np.array([len(ids) // 4 for ids in kept], np.int64)
+        begins, counts = (np.cumsum(sizes) - sizes)[index], sizes[index]
+        total = np.concatenate([[0], np.cumsum(counts)])
+        where = np.repeat(begins - total[:-1], counts) + np.arange(total[-1])
+        return np.frombuffer(b"".join(kept), "<u4")[where], total[starts]
 
 
 @lru_cache(maxsize=2)
-def length_counter(path: str) -> Callable[[list[str]], list[int]]:
+def length_counter(path: str) -> Callable[[pa.Array], Sequence[int]]:
     """Counts tokens with the library that the file is for: ``.model`` or ``.json``."""
     if path.endswith(".model"):
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         return lambda texts: [
-            len(ids) for group in by_bytes(texts, BATCH_CHARS) for ids in model.encode(group, num_threads=1)
+            len(ids) for group in by_bytes(texts.to_pylist(), BATCH_CHARS) for ids in model.encode(group, num_threads=1)
         ]
-    encoder = PieceEncoder(path, len)
-    return lambda texts: [sum(kept) for kept in encoder.pieces(texts)]
+    return PieceEncoder(path, lengths_only=True).lengths
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> DataFrame:
@@ -105,13 +142,13 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Data
 
     def counted(batches):
         count = length_counter(tokenizer_path)
-        for batch in byte_slices(batches):
+        for batch in byte_slices(batches, limit=16 << 20):
             texts = pc.fill_null(batch.column("text"), "")
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pc.binary_length(texts).cast(pa.int64()),
-                    pa.array(count(texts.to_pylist()), pa.int64()),
+                    pa.array(count(texts), pa.int64()),
                 ],
                 ["doc_id", "n_bytes", "n_tokens"],
             )

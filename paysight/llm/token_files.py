@@ -29,13 +29,9 @@ ORC_OPTIONS = {
 }
 
 
-def _id_bytes(encoding) -> bytes:
-    return np.array(encoding.ids, "<u4").tobytes()
-
-
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> PieceEncoder:
-    return PieceEncoder(path, _id_bytes)
+    return PieceEncoder(path)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int | None) -> None:
@@ -48,22 +44,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """
 
     def encoded(batches):
-        encode, part, skipped = _encoder(tokenizer_path), TaskContext.get().partitionId(), 0
-        end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
-        for batch in byte_slices(batches):
-            texts = pc.fill_null(batch.column("text"), "").to_pylist()
-            rows = [b"".join(kept) + end for kept in encode.pieces(texts)]
-            sizes = np.array([len(row) // 4 for row in rows], np.int64)
-            ends = np.cumsum(sizes)
-            tokens = pa.ListArray.from_arrays(
-                pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4"))
-            )
+        encoder, part, skipped = _encoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        for batch in byte_slices(batches, limit=16 << 20):
+            ids, starts = encoder.ids(pc.fill_null(batch.column("text"), ""))
+            if end_id is not None:
+                ids, starts = np.insert(ids, starts[1:], end_id), starts + np.arange(len(starts))
+            sizes, tokens = np.diff(starts), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids.view("<i4")))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([part] * len(rows), pa.int32()),
-                 pa.array(skipped + ends - sizes), pa.array(sizes), tokens],
+                [batch.column("doc_id"), pa.array([part] * len(sizes), pa.int32()),
+                 pa.array(skipped + starts[:-1]), pa.array(sizes), tokens],
                 ["doc_id", "part", "skipped", "n_tokens", "tokens"],
             )
-            skipped += int(ends[-1]) if len(ends) else 0
+            skipped += len(ids)
 
     (
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
