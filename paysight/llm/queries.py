@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysight.llm import byte_bpe, decontamination, secrets, token_counts, token_files, vector_search
+from paysight.llm import byte_bpe, credentials, decontamination, token_counts, token_files, vector_search
 from paysight.settings import new_run_folder
 from paysight.sources.tables import read_table
 
@@ -47,12 +47,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of secrets of each strong kind and where all spans lie."""
-    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+    found = credentials.find_secrets(read_table(spark, data_dir, "documents"))
     return found.select(
         "doc_id",
-        *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in secrets.STRONG),
-        F.sha2(secrets.spans_text(F.concat(*secrets.STRONG)), 256).alias("base_sha256"),
-        secrets.spans_text(F.concat(*secrets.KINDS)).alias("spans"),
+        *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in credentials.STRONG),
+        F.sha2(credentials.spans_text(F.concat(*credentials.STRONG)), 256).alias("base_sha256"),
+        credentials.spans_text(F.concat(*credentials.KINDS)).alias("spans"),
     )
 
 
