@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
 
@@ -83,3 +85,17 @@ def sequence_codes(codes: np.ndarray, n: int) -> np.ndarray:
             size = max(0, len(power) - span)
             power, span = mixed(power[:size], power[span : span + size]), span * 2
     return out
+
+
+def filter_by_text(docs: DataFrame, chosen: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows of ``docs`` whose text is chosen; all columns stay as they are.
+
+    ``chosen`` gives one boolean for each of the texts it gets.
+    """
+    boxed = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
+
+    def filtered(batches):
+        for batch in byte_slices(batches):
+            yield batch.filter(pa.array(chosen(batch.column("text")), pa.bool_())).select(["row"])
+
+    return boxed.mapInArrow(filtered, boxed.select("row").schema).select("row.*")

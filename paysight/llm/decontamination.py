@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysight.llm.batches import byte_slices
+from paysight.llm.batches import byte_slices, filter_by_text
 
 WINDOW_WORDS = 10
 MAX_BENCHMARK_BYTES = 64 << 20
@@ -61,6 +61,24 @@ def _merged(spans: list[tuple[int, int]]) -> list[list[int]]:
     return out
 
 
+def _shared_windows(benchmark: DataFrame, window_words: int, max_bytes: int):
+    """The benchmark's windows and their items, on every executor, after a check of their size."""
+    items = benchmark.select("item_id", F.col("text").cast("string"))
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size > max_bytes:
+        raise ValueError(f"the benchmark has {size} bytes of text, over the limit of {max_bytes}")
+    windows = benchmark_windows([tuple(row) for row in items.collect()], window_words)
+    owners = [tuple(str(i) for i in ids if i is not None) for ids in windows.values()]
+    return benchmark.sparkSession.sparkContext.broadcast((tuple(windows), owners))
+
+
+def _hits(text: str | None, windows: tuple[str, ...]) -> tuple[int, str, list]:
+    """The number of words, the words between single spaces, and the automaton's matches in them."""
+    words = normal_words(text)
+    line = b" ".join([b"", *words, b""]).decode()
+    return len(words), line, list(_automaton(windows).iter(line)) if windows else []
+
+
 def find_benchmark_text(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, max_benchmark_bytes: int = MAX_BENCHMARK_BYTES
 ) -> DataFrame:
@@ -75,36 +93,25 @@ def find_benchmark_text(
     The benchmark is sent to every task, so its size is checked first: texts of more than
     ``max_benchmark_bytes`` in all raise ``ValueError``.
     """
-    items = benchmark.select("item_id", F.col("text").cast("string"))
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > max_benchmark_bytes:
-        raise ValueError(f"the benchmark has {size} bytes of text, over the limit of {max_benchmark_bytes}")
-    windows = benchmark_windows([tuple(row) for row in items.collect()], window_words)
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (tuple(windows), [tuple(str(i) for i in ids if i is not None) for ids in windows.values()])
-    )
+    shared = _shared_windows(benchmark, window_words, max_benchmark_bytes)
 
-    def found(text: str | None, automaton, owners) -> tuple:
-        words = normal_words(text)
-        line = b" ".join([b"", *words, b""]).decode()
-        hits = list(automaton.iter(line)) if owners else []
+    def found(text: str | None, windows, owners) -> tuple:
+        n, line, hits = _hits(text, windows)
         if not hits:
-            return len(words), 0, [], []
+            return n, 0, [], []
         gaps = [i for i, c in enumerate(line) if c == " "]
         runs = []
-        for end, (_, n) in hits:
+        for end, (_, size) in hits:
             last = bisect_right(gaps, end) - 1
-            runs.append((last - n, last))
+            runs.append((last - size, last))
         runs = _merged(runs)
         where = [m.span() for m in WORD.finditer(text)]
         ids = sorted({i for _, (k, _) in hits for i in owners[k]})
-        return len(words), sum(b - a for a, b in runs), ids, [[where[a][0], where[b - 1][1]] for a, b in runs]
+        return n, sum(b - a for a, b in runs), ids, [[where[a][0], where[b - 1][1]] for a, b in runs]
 
     def scanned(batches):
-        texts, owners = shared.value
-        automaton = _automaton(texts)
         for batch in byte_slices(batches):
-            rows = [found(text, automaton, owners) for text in batch.column("text").to_pylist()]
+            rows = [found(text, *shared.value) for text in batch.column("text").to_pylist()]
             kinds = [pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds))],
@@ -114,3 +121,11 @@ def find_benchmark_text(
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         scanned, "doc_id long, n_words long, n_hit long, item_ids array<string>, spans array<array<long>>"
     )
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, max_benchmark_bytes: int = MAX_BENCHMARK_BYTES
+) -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark window; all columns stay."""
+    shared = _shared_windows(benchmark, window_words, max_benchmark_bytes)
+    return filter_by_text(docs, lambda texts: [not _hits(text, shared.value[0])[2] for text in texts.to_pylist()])

@@ -189,3 +189,12 @@ def near_duplicates(docs: DataFrame, folder: str, percent: int = MIN_PERCENT, bl
         .join(found.select("node", F.coalesce("least", "doc_id").alias("component_id")), "node", "left")
         .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
     )
+
+
+def keep_one_of_each(docs: DataFrame, folder: str, percent: int = MIN_PERCENT) -> DataFrame:
+    """The rows of ``docs`` with the smallest doc_id of their component; all columns stay.
+
+    Rows that share a doc_id stay or go together, and rows without one stay.
+    """
+    kept = near_duplicates(docs, folder, percent).where("doc_id = component_id").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id IS NULL"))

@@ -12,13 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysight.llm import byte_bpe, credentials, decontamination, token_counts, token_files, vector_search
+from paysight.llm import (
+    byte_bpe, credentials, decontamination, near_duplicates, passages, quality, token_counts, token_files, toxicity, vector_search,
+)
 from paysight.settings import new_run_folder
 from paysight.sources.tables import read_table
 
 ID_TOKENIZER = "byte_bpe_50k.json"
 RANKS = "byte_bpe_multi_50k.tiktoken"
 END_ID = 2
+# Ratings tell junk from good text well; at this probability hardly any good text is lost.
+MIN_GOOD = 0.3
+MIN_TOXIC = 0.7
 
 
 def tokenizer_file(name: str) -> str:
@@ -80,3 +85,38 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> quality.OrdinalModel | None:
+    """Fitted on the documents of ``docs`` that ``labels`` grades."""
+    ratings = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("grade"))
+    return quality.train_quality(docs, ratings)
+
+
+def quality_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of every document, the probability that it is good, and whether to keep it."""
+    docs = read_table(spark, data_dir, "documents")
+    rated = quality.rate_quality(docs, quality_model(spark, docs, data_dir))
+    return rated.withColumn("keep", F.coalesce(F.col("p_good") >= MIN_GOOD, F.lit(True)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document. A third of them, by a checksum of the id, is held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = toxicity.train_toxicity(docs.where(~held_out), read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= MIN_TOXIC).cast("int").alias("predicted"), "spans"
+    )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that occurred before."""
+    folder = new_run_folder(spark, "passages")
+    found = passages.remove_repeats(read_table(spark, data_dir, "documents"), folder)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group of near duplicates that it belongs to."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), new_run_folder(spark, "near_duplicates"))
