@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysight.settings import broadcast_if_small
+from paysight.settings import broadcast_if_small, store_lookup
 
 LABEL = "is_fraud"
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -42,9 +41,9 @@ def amount_box_stats(tx: DataFrame, cap: float | Decimal = 2000) -> DataFrame:
     whisker_high the larger of q3 and the largest amount at or below q3 + 1.5 IQR.
     """
     # Distinct amounts below the cap are whole cents, so the histogram is bounded; it is
-    # kept (spilling to disk) because both the quartiles and the whiskers read it.
-    hist = _histogram(_kept(tx, cap)).persist(StorageLevel.MEMORY_AND_DISK)
-    running =Window.partitionBy(LABEL).orderBy("amt").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # stored once because both the quartiles and the whiskers read it.
+    hist = store_lookup(_histogram(_kept(tx, cap)))
+    running = Window.partitionBy(LABEL).orderBy("amt").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = hist.select(
         LABEL, "amt", "_c",
         F.sum("_c").over(Window.partitionBy(LABEL)).alias("_n"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysight.settings import broadcast_if_small
+from paysight.settings import broadcast_if_small, store_lookup
 
 _CELLS = [(0.0, 0.0, "tn"), (0.0, 1.0, "fp"), (1.0, 0.0, "fn"), (1.0, 1.0, "tp")]
 
@@ -114,6 +114,8 @@ def roc_auc(scored: DataFrame, by: list[str]) -> DataFrame:
         .agg(F.count_if("_pos").alias("_p"), F.count_if(~F.col("_pos")).alias("_q"))
         .withColumn("_b", _score_bucket(F.col("_s")))
     )
+    # Stored once: the buckets and the pairs must come from the same counts.
+    hist = store_lookup(hist)
     lower = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     buckets = (
         hist.groupBy(*by, "_b")

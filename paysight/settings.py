@@ -19,7 +19,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +26,8 @@ WORKSPACE_CONF = "spark.paysight.workspace"
 AS_OF_CONF = "spark.paysight.as_of"
 AS_OF_ENV = "PAYSIGHT_AS_OF"
 
-# Row count up to which a derived lookup table is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Stored (compressed) size up to which a derived lookup table is broadcast to every task.
+BROADCAST_BYTE_LIMIT = 16 << 20
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -87,19 +86,36 @@ def as_of_date(spark: SparkSession | None, as_of: str | dt.date | None = None) -
     return F.lit(str(value)).cast("date")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a derived lookup table only after checking its size.
+def store_lookup(df: DataFrame) -> DataFrame:
+    """``df`` written to a fresh run folder and read back.
 
-    The table is persisted (memory, spilling to disk) while it is counted, so the count
-    and the join that follows compute it once; a lost block is recomputed from its
-    lineage. Beyond ``max_rows`` it is returned as is and joins on it shuffle both sides,
-    with adaptive execution splitting skewed partitions.
+    Later steps then read the small result instead of computing it again. Nothing is cached, so
+    the next call sees the data as it is by then.
     """
-    return sized_broadcast(df, max_rows)[0]
+    path = new_run_folder(df.sparkSession, "lookups")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, int]:
+def _stored_bytes(df: DataFrame) -> int:
+    jvm, total = df.sparkSession.sparkContext._jvm, 0
+    for file in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(file)
+        fs = path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+        total += fs.getFileStatus(path).getLen()
+    return total
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Broadcast a derived lookup table only after checking its stored size.
+
+    Beyond ``max_bytes`` it is returned as is and joins on it shuffle both sides, with adaptive
+    execution splitting skewed partitions.
+    """
+    return sized_broadcast(df, max_bytes)[0]
+
+
+def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> tuple[DataFrame, int]:
     """``broadcast_if_small`` that also returns the table's row count."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = df.count()
-    return (F.broadcast(df) if n <= max_rows else df), n
+    df = store_lookup(df)
+    return (F.broadcast(df) if _stored_bytes(df) <= max_bytes else df), df.count()

@@ -1,11 +1,11 @@
 """Continuous, exactly-once-per-file-name loading of received payment files.
 
-Feed lines arrive in reception-time order, but the lines of one reception may be split
-over micro-batches. Each micro-batch therefore only stages its lines (parsed and checked
-once, stored durably per epoch), and receptions are decided once they are complete: a
-reception is complete when a line with a later reception time has been seen. The newest
-reception therefore waits for the next one; a caller that knows the feed is complete (a
-finished file, a table) passes ``complete=True`` to decide it as well.
+The lines of one reception may be split over micro-batches. Each micro-batch therefore only
+stages its lines (parsed and checked once, stored durably per epoch), and receptions are decided
+once they are complete. For a feed that is known to be whole (a finished file, a table) that is
+at the end, so the order in which its files arrive doesn't matter: pass ``complete=True``. In a
+live feed a reception counts as complete when a line with a later reception time has been seen;
+lines that arrive for one already decided are reported in ``late_lines``.
 
 Deciding takes the pending receptions in reception-time order: those with any invalid
 record go to the quarantine table with their first bad line; of the loadable ones, the
@@ -31,8 +31,8 @@ from paysight.streaming.sources import feed_stream, run_available
 STATUS_COLUMNS = [*fd.RECEPTION, "records", "first_bad_line"]
 
 
-def _decided(spark: SparkSession, folder: str, since=None) -> DataFrame:
-    """Receptions already loaded or quarantined (received at or after ``since``)."""
+def _decided(spark: SparkSession, folder: str) -> DataFrame:
+    """Receptions already loaded or quarantined."""
     parts = []
     if exists(spark, f"{folder}/payments"):
         parts.append(spark.read.parquet(f"{folder}/payments").select(
@@ -44,22 +44,18 @@ def _decided(spark: SparkSession, folder: str, since=None) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    if since is not None:
-        out = out.where(F.col("received_at") >= F.lit(since))
     return out.distinct()
 
 
-def decide(spark: SparkSession, folder: str, since=None, before=None) -> None:
-    """Decide the staged, undecided receptions received in [``since``, ``before``)."""
+def decide(spark: SparkSession, folder: str, before=None) -> None:
+    """Decide all staged receptions that aren't decided yet, or those received before ``before``."""
     if not exists(spark, f"{folder}/lines"):
         return
     lines = spark.read.parquet(f"{folder}/lines").drop("epoch")
-    if since is not None:
-        lines = lines.where(F.col("received_at") >= F.lit(since))
     if before is not None:
         lines = lines.where(F.col("received_at") < F.lit(before))
     pending = fd.reception_status(lines).join(
-        broadcast_if_small(_decided(spark, folder, since)), fd.RECEPTION, "left_anti")
+        broadcast_if_small(_decided(spark, folder)), fd.RECEPTION, "left_anti")
     pending = broadcast_if_small(pending.select(*STATUS_COLUMNS))
     if pending.count() == 0:
         return
@@ -70,7 +66,7 @@ def decide(spark: SparkSession, folder: str, since=None, before=None) -> None:
     names = pending.select("file_name").distinct()
     loaded = (
         spark.read.parquet(target).select(F.col("source_file").alias("file_name"))
-        .join(F.broadcast(names), "file_name", "left_semi").distinct()
+        .join(broadcast_if_small(names), "file_name", "left_semi").distinct()
         if exists(spark, target) else spark.createDataFrame([], "file_name string")
     )
     chosen = fd.earliest_per_file(
@@ -84,31 +80,32 @@ def decide(spark: SparkSession, folder: str, since=None, before=None) -> None:
     rows.write.mode("append").parquet(target)
 
 
-def _newest(spark: SparkSession, folder: str, below_epoch: int | None = None):
-    if not exists(spark, f"{folder}/lines"):
-        return None
-    lines = spark.read.parquet(f"{folder}/lines")
-    if below_epoch is not None:
-        lines = lines.where(F.col("epoch") < below_epoch)
-    return lines.agg(F.max("received_at")).first()[0]
+def _newest(spark: SparkSession, folder: str):
+    return spark.read.parquet(f"{folder}/lines").agg(F.max("received_at")).first()[0]
 
 
-def load_stream(spark: SparkSession, source: str, folder: str, files_per_batch: int = 1,
+def load_stream(spark: SparkSession, source: str, folder: str, files_per_batch: int | None = None,
                 complete: bool = False) -> DataFrame:
     """Run the load over all feed files available under ``source``; returns the stored rows.
 
-    With ``complete`` the input is known to be whole, and the newest receptions, still
-    waiting for a later one, are decided too.
+    With ``complete`` the input is known to be whole: its lines are staged as they come and
+    every reception is decided at the end.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        write_once(fd.check_records(batch, include_headers=True), f"{folder}/lines/epoch={epoch:09d}")
-        # Receptions older than the newest one seen before this batch are already decided.
-        decide(spark, folder, since=_newest(spark, folder, below_epoch=epoch), before=_newest(spark, folder))
+        path = f"{folder}/lines/epoch={epoch:09d}"
+        if complete:
+            write_once(fd.check_records(batch, include_headers=True), path)
+            return
+        if not exists(spark, f"{path}/_SUCCESS"):
+            late = batch.join(broadcast_if_small(_decided(spark, folder)), fd.RECEPTION, "left_semi")
+            write_once(late, f"{folder}/late_lines/epoch={epoch:09d}")
+        write_once(fd.check_records(batch, include_headers=True), path)
+        decide(spark, folder, before=_newest(spark, folder))
 
     run_available(feed_stream(spark, source, files_per_batch), handle, f"{folder}/checkpoint")
     if complete:
-        decide(spark, folder, since=_newest(spark, folder))
+        decide(spark, folder)
     target = f"{folder}/payments"
     if not exists(spark, target):
         return spark.createDataFrame([], ", ".join(f"`{c}` {t}" for c, t in fd.TRANSACTION_COLUMNS))

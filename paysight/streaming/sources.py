@@ -1,7 +1,7 @@
 """Streaming reads of the stored tables and a durable snapshot sink.
 
 Streams read Parquet files as they arrive in a folder (or match a glob), with the fixed
-schema, a bounded number of files per micro-batch, and progress kept in a checkpoint
+schema, a bounded amount of data per micro-batch, and progress kept in a checkpoint
 folder, so a restarted query continues where it stopped.
 """
 
@@ -30,14 +30,23 @@ def table_glob(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
 
 
-def payment_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+# Amount of new files that one micro-batch takes when no number of files is given.
+BATCH_BYTES = 16 << 30
+
+
+def _stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(source)
+
+
+def payment_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Payments arriving as Parquet files under ``source`` (a folder or a glob)."""
-    return spark.readStream.schema(transaction_schema()).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    return _stream(spark, source, transaction_schema(), files_per_batch)
 
 
-def feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Received feed lines arriving as Parquet files under ``source``."""
-    return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    return _stream(spark, source, FEED_SCHEMA, files_per_batch)
 
 
 def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,

@@ -115,7 +115,7 @@ def current_spikes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spike_stream(spark: SparkSession, source: str, folder: str, factor: float | Decimal = 5,
-                 files_per_batch: int = 1, rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT) -> DataFrame:
+                 files_per_batch: int | None = None, rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT) -> DataFrame:
     """Run over all payment files available under ``source``; returns the current spike set."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
