@@ -87,15 +87,18 @@ class PieceEncoder:
         pieces = coded.dictionary.to_pylist()
         index = coded.indices.to_numpy().astype(np.int64)
         # A cut is safe only behind a visible character; texts with any other cut are encoded whole.
-        loose = np.array([not piece or piece[-1].isspace() for piece in pieces], bool)[index]
+        ends = pc.utf8_slice_codeunits(coded.dictionary, -1)
+        loose = pc.or_(pc.equal(ends, ""), pc.utf8_is_space(ends)).to_numpy(zero_copy_only=False)[index]
         whole = np.diff(np.concatenate([[0], np.cumsum(loose)])[starts]) > 0
         if len(self.known) > KNOWN_PIECES:
             self.known.clear()
-        self._learn([piece for piece in pieces if piece not in self.known])
-        kept = [self.known[piece] for piece in pieces]
-        for piece in pieces:
-            if len(piece) > KNOWN_CHARS:
-                del self.known[piece]
+        kept = list(map(self.known.get, pieces))
+        new = [k for k, known in enumerate(kept) if known is None]
+        self._learn([pieces[k] for k in new])
+        for k in new:
+            kept[k] = self.known[pieces[k]]
+            if len(pieces[k]) > KNOWN_CHARS:
+                del self.known[pieces[k]]
         kept.append(self.keep(np.zeros(0, "<u4")))
         index[np.repeat(whole, np.diff(starts))] = len(kept) - 1
         # A text's first piece has no space in front of it.
@@ -142,7 +145,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Data
 
     def counted(batches):
         count = length_counter(tokenizer_path)
-        for batch in byte_slices(batches, limit=16 << 20):
+        for batch in byte_slices(batches, limit=32 << 20):
             texts = pc.fill_null(batch.column("text"), "")
             yield pa.RecordBatch.from_arrays(
                 [

@@ -45,7 +45,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     def encoded(batches):
         encoder, part, skipped = _encoder(tokenizer_path), TaskContext.get().partitionId(), 0
-        for batch in byte_slices(batches, limit=16 << 20):
+        for batch in byte_slices(batches, limit=32 << 20):
             ids, starts = encoder.ids(pc.fill_null(batch.column("text"), ""))
             if end_id is not None:
                 ids, starts = np.insert(ids, starts[1:], end_id), starts + np.arange(len(starts))
