@@ -42,8 +42,11 @@ def benchmark_windows(items: list[tuple], size: int = WINDOW_WORDS) -> dict[str,
 
 @lru_cache(maxsize=1)
 def _automaton(windows: tuple[str, ...]):
+    """One automaton for all windows, or None without any. Built once per process."""
     import ahocorasick
 
+    if not windows:
+        return None
     automaton = ahocorasick.Automaton()
     for k, window in enumerate(windows):
         automaton.add_word(window, (k, window.count(" ") - 1))
@@ -72,11 +75,11 @@ def _shared_windows(benchmark: DataFrame, window_words: int, max_bytes: int):
     return benchmark.sparkSession.sparkContext.broadcast((tuple(windows), owners))
 
 
-def _hits(text: str | None, windows: tuple[str, ...]) -> tuple[int, str, list]:
+def _hits(text: str | None, automaton) -> tuple[int, str, list]:
     """The number of words, the words between single spaces, and the automaton's matches in them."""
     words = normal_words(text)
     line = b" ".join([b"", *words, b""]).decode()
-    return len(words), line, list(_automaton(windows).iter(line)) if windows else []
+    return len(words), line, list(automaton.iter(line)) if automaton else []
 
 
 def find_benchmark_text(
@@ -95,8 +98,8 @@ def find_benchmark_text(
     """
     shared = _shared_windows(benchmark, window_words, max_benchmark_bytes)
 
-    def found(text: str | None, windows, owners) -> tuple:
-        n, line, hits = _hits(text, windows)
+    def found(text: str | None, automaton, owners) -> tuple:
+        n, line, hits = _hits(text, automaton)
         if not hits:
             return n, 0, [], []
         gaps = [i for i, c in enumerate(line) if c == " "]
@@ -110,8 +113,10 @@ def find_benchmark_text(
         return n, sum(b - a for a, b in runs), ids, [[where[a][0], where[b - 1][1]] for a, b in runs]
 
     def scanned(batches):
+        windows, owners = shared.value
+        automaton = _automaton(windows)
         for batch in byte_slices(batches):
-            rows = [found(text, *shared.value) for text in batch.column("text").to_pylist()]
+            rows = [found(text, automaton, owners) for text in batch.column("text").to_pylist()]
             kinds = [pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds))],
@@ -128,4 +133,9 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs`` whose text holds no benchmark window; all columns stay."""
     shared = _shared_windows(benchmark, window_words, max_benchmark_bytes)
-    return filter_by_text(docs, lambda texts: [not _hits(text, shared.value[0])[2] for text in texts.to_pylist()])
+
+    def clean(texts: pa.Array) -> list[bool]:
+        automaton = _automaton(shared.value[0])
+        return [not _hits(text, automaton)[2] for text in texts.to_pylist()]
+
+    return filter_by_text(docs, clean)
