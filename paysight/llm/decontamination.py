@@ -19,7 +19,8 @@ from paysight.llm.batches import byte_slices, filter_by_text
 
 WINDOW_WORDS = 10
 MAX_BENCHMARK_BYTES = 64 << 20
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+# The same words in a text as it was written, capitals included.
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 # Byte to byte: A-Z become a-z; ASCII characters other than letters and digits become spaces.
 NORMAL = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())

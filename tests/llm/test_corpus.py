@@ -127,6 +127,15 @@ def test_benchmark_passages_are_found_with_their_place(spark, docs, empty):
         decontamination.find_benchmark_text(docs, benchmark, max_benchmark_bytes=3)
 
 
+def test_spans_of_benchmark_text_with_capitals(spark):
+    text = "Say: THE Quick_brown Fox, É2 twice! The quick BROWN fox é2"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", "the quick brown"), ("b", "Brown FOX")], "item_id string, text string")
+    row = decontamination.find_benchmark_text(docs, benchmark).first()
+    assert (row.n_words, row.n_hit, row.item_ids) == (12, 8, ["a", "b"])
+    assert [text[a:b] for a, b in row.spans] == ["THE Quick_brown Fox", "The quick BROWN fox"]
+
+
 def test_secrets_and_linked_candidates(spark):
     # Made-up credentials for the test.
     weak = "Ab3" + "dE5fG7hJ9k" * 4
