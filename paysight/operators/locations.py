@@ -2,14 +2,14 @@
 
 A card's *merchant centre* is the mean merchant latitude and longitude of its payments,
 and its *spread* the mean haversine distance of those merchants from the centre. A payment
-is a location outlier when its merchant lies more than ``factor`` spreads and more than
-``min_miles`` miles from the centre: a card used far from its usual area.
-
-Both card statistics are means, so they come from partial aggregates whatever a card's
-share of the payments. They are joined back to the payments on the card (two joins);
-a broadcast is used when the card table is small enough after a count, otherwise a
-shuffle join whose skewed partitions adaptive execution splits, instead of a window over
-all of a card's payments in one task.
+is a location outlier when its distance exceeds the spread by more than ``factor`` standard
+deviations of the card's distances, and ``min_miles`` miles: a card used far from its usual area.
+
+The card statistics come from partial aggregates whatever a card's share of the payments.
+They are joined back to the payments on the card (two joins): broadcast when their stored
+size allows it, otherwise by a shuffle whose skewed partitions adaptive execution splits. It
+can't do so where the next step groups by the same card, so the distances are stored between
+the first join and the second aggregate, which also measures them only once.
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from paysight.functions.geo import haversine_miles
 from paysight.schema import TIME
-from paysight.settings import broadcast_if_small
+from paysight.settings import broadcast_if_small, store_lookup
 
-DEFAULT_FACTOR = 3.0
-DEFAULT_MIN_MILES = 100.0
+DEFAULT_FACTOR = 2.0
+DEFAULT_MIN_MILES = 50.0
 
 
 def merchant_location_outliers(
@@ -37,13 +37,17 @@ def merchant_location_outliers(
         located.groupBy("cc_num").agg(F.avg("_lat").alias("_clat"), F.avg("_lon").alias("_clon"))
     )
     distance = haversine_miles("_clat", "_clon", "_lat", "_lon")
-    measured = located.join(centres, "cc_num").withColumn("distance_miles", distance)
+    measured = store_lookup(
+        located.join(centres, "cc_num").withColumn("distance_miles", distance).drop("_lat", "_lon", "_clat", "_clon")
+    )
     spreads = broadcast_if_small(
-        measured.groupBy("cc_num").agg(F.avg("distance_miles").alias("card_spread_miles"))
+        measured.groupBy("cc_num").agg(
+            F.avg("distance_miles").alias("card_spread_miles"), F.stddev_pop("distance_miles").alias("_deviation")
+        )
     )
     return (
         measured.join(spreads, "cc_num")
-        .where((F.col("distance_miles") > F.lit(factor) * F.col("card_spread_miles"))
+        .where((F.col("distance_miles") > F.col("card_spread_miles") + F.lit(factor) * F.col("_deviation"))
                & (F.col("distance_miles") > F.lit(min_miles)))
         .select("cc_num", "trans_num", TIME, "amt", "is_fraud", "distance_miles", "card_spread_miles")
     )

@@ -270,7 +270,7 @@ def fraud_rate_by_distance_band(spark: SparkSession, data_dir: str, band_miles:
     return reports.fraud_rate_by_distance_band(_tx(spark, data_dir), band_miles)
 
 
-def merchant_location_outliers(spark: SparkSession, data_dir: str, factor: float = 3.0,
-                               min_miles: float = 100.0) -> DataFrame:
+def merchant_location_outliers(spark: SparkSession, data_dir: str, factor: float = locations.DEFAULT_FACTOR,
+                               min_miles: float = locations.DEFAULT_MIN_MILES) -> DataFrame:
     """Payments whose merchant is far from the card's usual merchant area."""
     return locations.merchant_location_outliers(_tx(spark, data_dir), factor, min_miles)

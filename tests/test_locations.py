@@ -28,7 +28,8 @@ def test_far_payment_is_found_and_matches_brute_force(spark):
     clon = sum(b for _, b in points) / len(points)
     dists = [_haversine(clat, clon, a, b) for a, b in points]
     spread = sum(dists) / len(dists)
-    want = [f"t{i}" for i, d in enumerate(dists) if d > 3 * spread and d > 100]
+    deviation = math.sqrt(sum((d - spread) ** 2 for d in dists) / len(dists))
+    want = [f"t{i}" for i, d in enumerate(dists) if d > spread + 2 * deviation and d > 50]
     assert want == ["t10"]
     assert [r.trans_num for r in got] == want
     assert abs(got[0].distance_miles - dists[-1]) < 1e-6 and abs(got[0].card_spread_miles - spread) < 1e-6
