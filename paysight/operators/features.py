@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,8 +39,8 @@ def gender_code(gender: str | Column = "gender") -> Column:
     return F.when(g == "M", 0).when(g == "F", 1).cast("int")
 
 
-def build_features(tx: DataFrame, codes: DataFrame, as_of: Column) -> DataFrame:
-    """trans_num, the seven features and the label for every payment, repeats included.
+def build_features(tx: DataFrame, codes: DataFrame, as_of: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep``, trans_num, the seven features and the label for every payment, repeats included.
 
     Categories missing from ``codes`` (or NULL) get -1. The code table has one row per
     category and is broadcast after a size check.
@@ -46,7 +49,7 @@ def build_features(tx: DataFrame, codes: DataFrame, as_of: Column) -> DataFrame:
         F.col("category").alias("_category"), "category_encoded"))
     joined = tx.join(lookup, tx["category"] == lookup["_category"], "left")
     return joined.select(
-        "trans_num",
+        *keep, "trans_num",
         t.hour_of_day().alias("hour_of_day"),
         t.age_feature("dob", as_of).alias("age"),
         geo.haversine_miles().alias("distance_miles"),
@@ -58,12 +61,14 @@ def build_features(tx: DataFrame, codes: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
+def has_features() -> Column:
+    """True when the seven features are all present."""
+    return reduce(and_, (F.col(f).isNotNull() for f in FEATURES))
+
+
 def complete_condition() -> Column:
     """True when the seven features and the label are all present."""
-    cond = F.col("label").isNotNull()
-    for f in FEATURES:
-        cond = cond & F.col(f).isNotNull()
-    return cond
+    return F.col("label").isNotNull() & has_features()
 
 
 def scaling_stats(split: DataFrame) -> dict[str, tuple[float, float]]:

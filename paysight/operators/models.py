@@ -16,13 +16,15 @@ Training data is persisted for the iterations; only fitted parameters reach the
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassifier, LogisticRegression, RandomForestClassificationModel, RandomForestClassifier,
+)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysight.operators.features import FEATURES
+from paysight.operators.features import FEATURES, has_features
 from paysight.settings import checkpoint_dir
 
 LOGISTIC = "logistic_regression"
@@ -32,6 +34,18 @@ BOOSTED = "boosted_trees"
 # Number of value bins per feature when the trees search for splits.
 TREE_BINS = 256
 
+# Labelled rows that the tree models are fitted on. Deep trees grow with their training rows, and
+# the fitted model is held by one process.
+MAX_TREE_ROWS = 2_000_000
+
+
+def tree_sample(train: DataFrame, max_rows: int = MAX_TREE_ROWS) -> DataFrame:
+    """About ``max_rows`` of the training rows, chosen by a hash of their content; all if no more."""
+    n = train.count()
+    if n <= max_rows:
+        return train
+    return train.where(F.pmod(F.xxhash64("trans_num", *FEATURES), F.lit(1 << 30)) < int(max_rows / n * (1 << 30)))
+
 
 def assemble(df: DataFrame) -> DataFrame:
     """Adds the ``features`` vector in the fixed feature order."""
@@ -88,6 +102,14 @@ def score(model, rows: DataFrame, name: str, keep: tuple[str, ...] = ()) -> Data
     )
 
 
+def score_unlabelled(forest: RandomForestClassificationModel, rows: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """``keep``, score and prediction of every row; both are NULL where a feature is."""
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep").transform(rows)
+    p = F.when(has_features(), vector_to_array(F.col("probability"))[1])
+    scored = forest.transform(vectors).select(*keep, p.alias("score"))
+    return scored.withColumn("prediction", (F.col("score") > 0.5).cast("double"))
+
+
 def logistic_terms(model) -> list[tuple[str, float]]:
     """(term, coefficient) for the seven features and the intercept."""
     coefs = model.coefficients.toArray().tolist()

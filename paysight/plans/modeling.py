@@ -11,21 +11,29 @@ Every run writes below its own folder of the workspace (see ``paysight.settings`
 - ``models/<name>``: the fitted models,
 - ``scores``, ``confusion_matrix``, ``classification_report``, ``comparison`` and
   ``feature_importance``: the dashboard tables.
+
+The forest of the latest ``train_forest`` over a data folder is that folder's fraud model.
+``score_new_payments`` loads it, with its category codes, to score received payments.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from functools import cached_property
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysight.operators import features as fx
 from paysight.operators import metrics, models
 from paysight.operators.split import stratified_split as split_rows
-from paysight.settings import as_of_date, new_run_folder
-from paysight.sources.tables import read_transactions
+from paysight.schema import COLUMN_NAMES
+from paysight.settings import as_of_date, new_run_folder, workspace
+from paysight.sources.feed import check_records
+from paysight.sources.store import VersionedTables
+from paysight.sources.tables import PAYMENT_FEED, read_table, read_transactions
 
 
 class ModelingRun:
@@ -91,13 +99,17 @@ class ModelingRun:
 
     @cached_property
     def forest(self):
-        model = models.train_forest(fx.balanced_weights(self.train_rows()), seed=self.seed)
+        model = models.train_forest(fx.balanced_weights(models.tree_sample(self.train_rows())), seed=self.seed)
         model.write().save(f"{self.folder}/models/{models.FOREST}")
         return model
 
+    def store_forest(self) -> None:
+        """Fit the forest, unless this run has done so; fitting stores it."""
+        _ = self.forest
+
     @cached_property
     def boosted(self):
-        model = models.train_boosted(fx.positive_weight(self.train_rows()), seed=self.seed)
+        model = models.train_boosted(fx.positive_weight(models.tree_sample(self.train_rows())), seed=self.seed)
         model.write().save(f"{self.folder}/models/{models.BOOSTED}")
         return model
 
@@ -151,7 +163,40 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the class-weighted random forest (stored) and report its fraud-class test metrics."""
-    return ModelingRun(spark, data_dir).metrics_row(models.FOREST)
+    return _new_fraud_model(spark, data_dir).metrics_row(models.FOREST)
+
+
+def _fraud_models(spark: SparkSession, data_dir: str) -> VersionedTables:
+    """The runs whose forest was made the data folder's fraud model; the current version counts."""
+    key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return VersionedTables(spark, f"{workspace(spark)}/fraud_models/{key}")
+
+
+def _new_fraud_model(spark: SparkSession, data_dir: str) -> ModelingRun:
+    """A run with a fitted forest, made current only once the forest and its codes are stored."""
+    run = ModelingRun(spark, data_dir)
+    run.store_forest()
+    _fraud_models(spark, data_dir).commit({"run": spark.createDataFrame([(run.folder,)], "folder string")})
+    return run
+
+
+def score_new_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Received payments scored by the stored fraud model, which is fitted only if there is none.
+
+    One row per valid record line of the feed, stored as well. Categories that the model hasn't
+    seen count as unknown; score and prediction are NULL where a feature is missing.
+    """
+    stored = _fraud_models(spark, data_dir)
+    if stored.current() is None:
+        _new_fraud_model(spark, data_dir)
+    folder = stored.read("run").first().folder
+    forest = RandomForestClassificationModel.load(f"{folder}/models/{models.FOREST}")
+    codes = spark.read.parquet(f"{folder}/category_codes")
+    received = check_records(read_table(spark, data_dir, PAYMENT_FEED)).where("is_valid").select("line_id", *COLUMN_NAMES)
+    rows = fx.build_features(received, codes, as_of_date(spark), keep=("line_id",))
+    path = f"{new_run_folder(spark, 'new_payment_scores')}/scores"
+    models.score_unlabelled(forest, rows, ("line_id", "trans_num")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def train_boosted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from paysight.operators import features as fx
 from paysight.operators import metrics, models
 from paysight.operators.split import class_quotas, stratified_split
+from paysight.plans import modeling
 from paysight.plans.modeling import ModelingRun, score_payments_of, train_and_compare_models
+from paysight.sources.loading import validate_lines
+from paysight.sources.tables import read_table
 from tests.conftest import data_dir
 
 
@@ -97,6 +100,40 @@ def test_scores_cover_the_same_test_rows_for_every_model(small_run):
     assert bad.count() == 0
 
 
+def test_tree_sample_is_bounded_and_keeps_small_tables_whole(small_run):
+    train = small_run.train_rows()
+    n = train.count()
+    assert models.tree_sample(train, n).count() == n
+    half = models.tree_sample(train, n // 2)
+    assert 0.35 * n < half.count() < 0.65 * n
+    assert sorted(half.collect()) == sorted(models.tree_sample(train.repartition(5), n // 2).collect())
+
+
+def test_new_payments_are_scored_by_the_stored_model(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    first = modeling.score_new_payments(spark, folder)
+
+    def no_training(*args, **kwargs):
+        raise AssertionError("scoring must not train again")
+
+    monkeypatch.setattr(models, "train_forest", no_training)
+    again = modeling.score_new_payments(spark, folder)
+    assert sorted(first.collect(), key=str) == sorted(again.collect(), key=str)
+    assert first.columns == ["line_id", "trans_num", "score", "prediction"]
+    valid = validate_lines(read_table(spark, folder, "payment_feed")).where("is_valid")
+    assert sorted(r.line_id for r in first.collect()) == sorted(r.line_id for r in valid.collect())
+    wrong = first.where("score NOT BETWEEN 0 AND 1 OR (score > 0.5) != (prediction = 1.0) OR (score IS NULL) != (prediction IS NULL)")
+    assert wrong.count() == 0 and first.select("score").distinct().count() > 10
+
+
+def test_missing_features_have_no_score_and_unseen_categories_do(spark, small_run):
+    rows = small_run.test_rows().limit(1).drop("label")
+    odd = rows.withColumn("category_encoded", F.lit(fx.UNKNOWN_CODE)).union(rows.withColumn("amt", F.lit(None).cast("double")).select(rows.columns))
+    unseen, missing = models.score_unlabelled(small_run.forest, odd, ("amt",)).orderBy(F.col("amt").isNull()).collect()
+    assert 0 <= unseen.score <= 1 and unseen.prediction in (0.0, 1.0)
+    assert missing.score is None and missing.prediction is None
+
+
 def test_importances_sum_to_one(small_run):
     values = models.importances(small_run.forest)
     assert len(values) == 7 and abs(sum(v for _, v in values) - 1) < 1e-9
