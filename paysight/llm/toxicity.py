@@ -13,63 +13,90 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysight.llm.batches import byte_slices
+from paysight.llm.batches import byte_slices, mixed
 
 BITS = 20
 MAX_LABELLED = 2000
 TRAIN_TOKENS = 64
+MAX_STRETCHES = 6000
+# Small enough for a slice's arrays to stay in the processor's cache.
+SLICE_BYTES = 1 << 19
 STEPS = 60
 TOKEN_RE = re.compile("[A-Za-z\x80-\U0010ffff]+")
+# Byte to byte: ASCII letters in lower case, bytes of other characters as they are, the rest 0.
+LETTERS = bytes(c if c > 127 or chr(c).isalpha() else 0 for c in bytes(range(256)).lower())
+LOW_BYTES = np.array([256**k - 1 for k in range(9)], np.uint64)
 
 
-def word_features(words: pa.Array) -> np.ndarray:
-    """Hashed features of each word: the word, its beginnings of 2 to 5 letters and its ending."""
-    parts = [words, *(pc.utf8_slice_codeunits(words, 0, k) for k in (2, 3, 4, 5)), pc.utf8_slice_codeunits(words, -3)]
-    kinds = np.arange(1, len(parts) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    codes = [pd.util.hash_array(p.to_numpy(zero_copy_only=False).astype(object), categorize=False) for p in parts]
-    return np.stack([((c ^ k) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - BITS) for c, k in zip(codes, kinds)], 1).astype(np.int64)
+def token_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed features of each token, one row each, and where each text's tokens begin.
 
-
-def tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Distinct lower-case tokens, which of them stands where, and where each text begins."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^a-z\x{80}-\x{10FFFF}]+", " ")
-    words = pc.split_pattern(pc.utf8_trim(plain, " "), " ")
-    flat = words.flatten()
-    real = pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
-    starts = np.concatenate([[0], np.cumsum(real)])[words.offsets.to_numpy() - words.offsets[0].as_py()]
-    coded = flat.filter(pa.array(real)).dictionary_encode()
-    return coded.dictionary, coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), starts.astype(np.int64)
+    A token is a run of letters. Its features are the whole of it, its beginnings of 2 to 5 bytes
+    and its last 3, in lower case. Long words are told apart by length and 8 bytes at either end.
+    """
+    values = pc.fill_null(texts, "").cast(pa.large_binary())
+    data = b" ".join([b" " * 7, *values.to_pylist(), b" " * 8]).translate(LETTERS)
+    edges = np.flatnonzero(np.diff(np.frombuffer(data, np.uint8) > 0))
+    begin, end = edges[::2] + 1, edges[1::2] + 1
+    size = end - begin
+    # The 8 bytes from each position on as one number, the first byte lowest.
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    head, last = eight[begin] & LOW_BYTES[np.minimum(size, 8)], eight[end - 8]
+    tail = last >> (64 - 8 * np.minimum(size, 8)).astype(np.uint64)
+    parts = [
+        mixed(mixed(head, tail), size.astype(np.uint64)), *(head & LOW_BYTES[k] for k in (2, 3, 4, 5)),
+        last >> (64 - 8 * np.minimum(size, 3)).astype(np.uint64),
+    ]
+    features = [mixed(part, np.full(1, kind, np.uint64)) >> np.uint64(64 - BITS) for kind, part in enumerate(parts)]
+    ends = 8 + np.cumsum(np.concatenate([[0], pc.binary_length(values).to_numpy() + 1]))
+    return np.stack(features, 1).astype(np.int32), np.searchsorted(begin, ends)
+
+
+def carried(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.ndarray:
+    """All values of ``r = (a * r + b) / (c * r + d)``, each from the one before it.
+
+    Two steps in a row are again a step of this form. So the sequence is cut into blocks, the
+    steps of each are joined into one, and once the blocks' first values are known, all blocks
+    advance side by side. The time doesn't depend on how long any one text is.
+    """
+    n = len(a)
+    width = int(np.sqrt(n) / 8) + 1
+    padded = [np.concatenate([x, np.full(-n % width, fill)]) for x, fill in zip((a, b, c, d), (1.0, 0.0, 0.0, 1.0))]
+    steps = np.ascontiguousarray(np.stack(padded).reshape(4, -1, width).transpose(2, 0, 1))
+    whole = np.repeat([[1.0], [0.0], [0.0], [1.0]], steps.shape[2], 1)
+    for a, b, c, d in steps:
+        whole = np.concatenate([a * whole[:2] + b * whole[2:], c * whole[:2] + d * whole[2:]])
+        whole /= whole.sum(0)
+    r = [0.0]
+    for a, b, c, d in whole.T[:-1].tolist():
+        r.append((a * r[-1] + b) / (c * r[-1] + d))
+    r, out = np.array(r[: steps.shape[2]]), np.empty((width, steps.shape[2]))
+    for k, (a, b, c, d) in enumerate(steps):
+        r = out[k] = (a * r + b) / (c * r + d)
+    return out.T.ravel()[:n]
 
 
 def marginals(odds: np.ndarray, starts: np.ndarray, steps: np.ndarray) -> np.ndarray:
     """Probability that each token is toxic, given the whole text.
 
-    ``odds`` are the tokens' own odds, ``steps[a, b]`` the weight of label b after label a. Each
-    pass carries the odds so far from token to token, over all texts at once.
+    ``odds`` are the tokens' own odds, ``steps[a, b]`` the weight of label b after label a. The
+    forward and the backward pass carry the odds so far from token to token, over all texts at
+    once; at a text's first and last token they begin anew.
     """
-    order = np.argsort(-np.diff(starts), kind="stable")
-    first, sizes = starts[:-1][order], np.diff(starts)[order]
-    ahead, behind = np.ones(len(odds)), np.ones(len(odds))
-    active = np.searchsorted(-sizes, -np.arange(1, (sizes[0] if len(sizes) else 0) + 1), side="right")
-    for t, n in enumerate(active):
-        at = first[:n] + t
-        if t:
-            r = ahead[at - 1]
-            ahead[at] = odds[at] * (steps[0, 1] + steps[1, 1] * r) / (steps[0, 0] + steps[1, 0] * r)
-        else:
-            ahead[at] = odds[at]
-    last = first + sizes - 1
-    for t, n in enumerate(active):
-        if t:
-            at = last[:n] - t
-            r = behind[at + 1] * odds[at + 1]
-            behind[at] = (steps[1, 0] + steps[1, 1] * r) / (steps[0, 0] + steps[0, 1] * r)
+    filled = np.diff(starts) > 0
+    first, last = np.zeros(len(odds), bool), np.zeros(len(odds), bool)
+    first[starts[:-1][filled]] = True
+    last[starts[1:][filled] - 1] = True
+    ahead = carried(*(np.where(first, x, y) for x, y in (
+        (0, odds * steps[1, 1]), (odds, odds * steps[0, 1]), (0, steps[1, 0]), (1, steps[0, 0]))))
+    after = np.append(odds[1:], 1)
+    behind = carried(*(np.where(last, x, y)[::-1] for x, y in (
+        (0, after * steps[1, 1]), (1, steps[1, 0]), (0, after * steps[0, 1]), (1, steps[0, 0]))))[::-1]
     both = ahead * behind
     return both / (1 + both)
 
@@ -84,9 +111,9 @@ class ToxicityModel:
 
     def tag(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each token's probability of being toxic, and where each text's tokens begin."""
-        words, index, starts = tokens(texts)
-        own = np.exp(np.clip(self.weights[word_features(words)].sum(1) + self.weights[-1], -30, 30)) if len(words) else np.zeros(0)
-        return marginals(own[index], starts, self.steps), starts
+        features, starts = token_features(texts)
+        own = np.exp(np.clip(self.weights[features].sum(1) + self.weights[-1], -30, 30))
+        return marginals(own, starts, self.steps), starts
 
     def scores(self, p: np.ndarray, starts: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(document_features(p, starts) @ self.calibration, -500, 500)))
@@ -101,18 +128,18 @@ def document_features(p: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(total)), np.log(total.clip(0) + 0.1), np.log1p(np.diff(starts))], 1)
 
 
-def token_labels(features: np.ndarray, index: np.ndarray, starts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def token_labels(features: np.ndarray, starts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Labels of all tokens, from how many toxic and other documents share their features."""
     doc = np.repeat(np.arange(len(toxic)), np.diff(starts))
     counts = np.zeros((2, 1 << BITS))
     for column in features.T:
-        pairs = np.unique(doc * (1 << BITS) + column[index])
+        pairs = np.unique(doc * (1 << BITS) + column)
         hit = toxic[pairs >> BITS]
         for label in (0, 1):
             counts[label] += np.bincount(pairs[hit == label] & ((1 << BITS) - 1), minlength=1 << BITS)
     n = np.bincount(toxic, minlength=2)
     marked = (counts[1] >= max(3, 0.02 * n[1])) & ((counts[1] + 0.5) / (n[1] + 1) > 20 * (counts[0] + 0.5) / (n[0] + 1))
-    return (marked[features].any(1)[index] & (toxic[doc] == 1)).astype(np.int64)
+    return (marked[features].any(1) & (toxic[doc] == 1)).astype(np.int64)
 
 
 def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel | None:
@@ -120,17 +147,18 @@ def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel | None:
     toxic = np.array(toxic, np.int64)
     if len(np.unique(toxic)) < 2:
         return None
-    words, index, starts = tokens(pa.array(texts, pa.string()))
-    features = word_features(words)
-    labels = token_labels(features, index, starts, toxic)
-    # Training sequences: stretches of neighbouring tokens, those with toxic ones and as many others.
-    cuts = np.unique(np.concatenate([np.arange(a, b, TRAIN_TOKENS) for a, b in zip(starts[:-1], starts[1:]) if b > a] + [[len(index)]]).astype(np.int64))
+    features, starts = token_features(pa.array(texts, pa.string()))
+    labels = token_labels(features, starts, toxic)
+    # Training sequences: at most MAX_STRETCHES stretches of neighbouring tokens, evenly spread, a
+    # third of them with toxic tokens.
+    cuts = np.unique(np.concatenate([np.arange(a, b, TRAIN_TOKENS) for a, b in zip(starts[:-1], starts[1:]) if b > a] + [[len(features)]]).astype(np.int64))
     hits = np.diff(np.concatenate([[0], np.cumsum(labels)])[cuts]) > 0
-    other = np.flatnonzero(~hits)
-    pick = np.sort(np.concatenate([np.flatnonzero(hits), other[:: max(1, len(other) // max(1, hits.sum() * 2))]]))
+    marked, other = np.flatnonzero(hits), np.flatnonzero(~hits)
+    marked = marked[:: -(-3 * len(marked) // MAX_STRETCHES) or 1]
+    pick = np.sort(np.concatenate([marked, other[:: -(-len(other) // max(1, 2 * len(marked))) or 1]]))
     at = np.concatenate([np.arange(cuts[k], cuts[k + 1]) for k in pick])
     runs = np.concatenate([[0], np.cumsum(np.diff(cuts)[pick])])
-    x, y = features[index[at]], labels[at]
+    x, y = features[at], labels[at]
     inner = np.ones(len(at), bool)
     inner[runs[:-1]] = False
     after = np.flatnonzero(inner)
@@ -184,7 +212,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, min_token_p: fl
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches):
-        for batch in byte_slices(batches):
+        for batch in byte_slices(batches, limit=SLICE_BYTES):
             texts, model = batch.column("text"), shared.value
             scores, spans = np.zeros(len(texts)), [[] for _ in range(len(texts))]
             if model is not None:
