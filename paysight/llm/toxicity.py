@@ -52,9 +52,9 @@ def token_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         mixed(mixed(head, tail), size.astype(np.uint64)), *(head & LOW_BYTES[k] for k in (2, 3, 4, 5)),
         last >> (64 - 8 * np.minimum(size, 3)).astype(np.uint64),
     ]
-    features = [mixed(part, np.full(1, kind, np.uint64)) >> np.uint64(64 - BITS) for kind, part in enumerate(parts)]
+    features = [(mixed(part, np.full(1, kind, np.uint64)) >> np.uint64(64 - BITS)).astype(np.int32) for kind, part in enumerate(parts)]
     ends = 8 + np.cumsum(np.concatenate([[0], pc.binary_length(values).to_numpy() + 1]))
-    return np.stack(features, 1).astype(np.int32), np.searchsorted(begin, ends)
+    return np.stack(features, 1), np.searchsorted(begin, ends)
 
 
 def carried(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.ndarray:
@@ -178,7 +178,8 @@ def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel | None:
         steps *= ((seen + 1) / (expected + 1)) ** 0.1
         steps /= steps[0, 0]
     model = ToxicityModel(w, steps, np.zeros(3))
-    scored = document_features(*model.tag(pa.array(texts, pa.string())))
+    slices = byte_slices([pa.record_batch({"text": pa.array(texts, pa.string())})], limit=SLICE_BYTES)
+    scored = np.concatenate([document_features(*model.tag(part.column("text"))) for part in slices])
     c = np.zeros(3)
     for _ in range(50):
         q = 1 / (1 + np.exp(-np.clip(scored @ c, -30, 30)))

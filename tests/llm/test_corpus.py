@@ -262,3 +262,20 @@ def test_marginals_match_all_labelings():
         total, toxic = total + weight, toxic + weight * np.array(labels)
     got = toxicity.marginals(np.tile(odds, 2), np.array([0, 4, 4, 8]), steps)
     assert np.allclose(got, np.tile(toxic / total, 2))
+
+
+def test_values_carried_over_many_blocks_match_a_plain_loop():
+    a, b, c, d = np.random.default_rng(2).uniform(0.1, 3, (4, 1000))
+    r, want = 0.0, []
+    for k in range(len(a)):
+        r = (a[k] * r + b[k]) / (c[k] * r + d[k])
+        want.append(r)
+    assert np.allclose(toxicity.carried(a, b, c, d), want)
+
+
+def test_token_features_tell_words_apart_but_not_their_case():
+    texts = pa.array([None, "", "Grün grün GRUMF1grumf", "123", "internationalisation internationalization a ab"])
+    features, starts = toxicity.token_features(texts)
+    assert starts.tolist() == [0, 0, 0, 4, 4, 8]
+    assert (features[0] == features[1]).all() and (features[2] == features[3]).all()
+    assert len(np.unique(features[:, 0])) == 6 and (features[4, 1:] == features[5, 1:]).all()
