@@ -56,6 +56,14 @@ def choose_pivots(vectors: np.ndarray, n: int) -> np.ndarray:
     return vectors[chosen]
 
 
+def best_of(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` highest scores of different ids, ties to the smaller id."""
+    order = np.lexsort((ids, -scores))
+    if len(set(ids[order[:k]].tolist())) < min(k, len(order)):
+        order = order[np.sort(np.unique(ids[order], return_index=True)[1])]
+    return scores[order[:k]], ids[order[:k]]
+
+
 class Block:
     """A block of queries, their pivot table and the best candidates seen so far."""
 
@@ -83,10 +91,9 @@ class Block:
                 if len(scores) == self.k and bounds[left[at]] < scores[-1]:
                     break
                 near = left[at : at + STEP]
-                scores = np.concatenate([scores, vectors[near] @ query])
-                found = np.concatenate([found, ids[near]])
-                order = np.lexsort((found, -scores))[: self.k]
-                scores, found = scores[order], found[order]
+                scores, found = best_of(
+                    np.concatenate([scores, vectors[near] @ query]), np.concatenate([found, ids[near]]), self.k
+                )
             self.best[q] = scores, found
 
     def rows(self) -> pa.RecordBatch:
@@ -121,11 +128,15 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5, query_block: int =
     left out, null vectors take no part, and missing components at the end count as 0. Queries
     are worked through in blocks of ``query_block``, each sent to all tasks, and each task
     returns ``k`` rows per query. Without queries or candidates the result is empty.
+
+    Rows that share a vec_id, in either table, are one item: it has one set of ranks as a query
+    and takes one rank as a candidate. Where their vectors differ, the highest score counts.
     """
     spark = vectors.sparkSession
     candidates = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>")).where("vector IS NOT NULL")
+    asked = queries.select("vec_id", F.col("vector").cast("array<double>")).where("vector IS NOT NULL").distinct()
     found = None
-    for block in _query_blocks(queries.select("vec_id", F.col("vector").cast("array<double>")).where("vector IS NOT NULL"), query_block):
+    for block in _query_blocks(asked, query_block):
         shared = spark.sparkContext.broadcast(block)
 
         def searched(batches, shared=shared):
@@ -140,8 +151,10 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5, query_block: int =
         found = part if found is None else found.union(part)
     if found is None:
         found = spark.createDataFrame([], "query_id long, vec_id long, score long")
+    # Dealt by query alone, which serves both the highest score of a pair and the ranks.
+    pairs = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )

@@ -174,6 +174,24 @@ def test_nearest_vectors_match_brute_force(spark):
     assert vector_search.top_k(vectors.limit(0), vectors).count() == 0
 
 
+@pytest.mark.parametrize("block", [2, 100])
+def test_vectors_that_share_an_id_are_one_item(spark, block):
+    # Ids 0 and 10 are queries; 0, 3 and 4 are stored again as they are, 10 and 5 with other vectors.
+    rows = [(i, [i + 1, 20 - i]) for i in range(12)]
+    rows += [rows[0]] * 3 + [rows[3]] * 6 + [rows[4]] + [(10, [1, 30]), (5, [40, 2])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>").repartition(3)
+    got = vector_search.top_k(vectors.where("vec_id % 10 = 0"), vectors, k=5, query_block=block)
+    want = []
+    for q in (0, 10):
+        scores = {}
+        for i, v in rows:
+            if i != q:
+                scores[i] = max([scores.get(i, 0), *(a * v[0] + b * v[1] for j, (a, b) in rows if j == q)])
+        best = sorted((-score, i) for i, score in scores.items())[:5]
+        want += [(q, k + 1, i, -score) for k, (score, i) in enumerate(best)]
+    assert [tuple(r) for r in got.orderBy("query_id", "rank").collect()] == want
+
+
 def test_repeated_passages_match_brute_force(docs, empty, tmp_path):
     seen, want = set(), {}
     for row in sorted(docs.collect()):
