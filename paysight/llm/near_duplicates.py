@@ -2,9 +2,10 @@
 
 A set's shingles fall into parts by their codes, and each part keeps the exclusive or of its
 codes: a parity sketch. One shingle more or less changes one part, so two sketches differ in
-at most as many parts as the sets differ in shingles. Similar sets, which are also of similar
-size, therefore agree in some part, and a join on equal parts finds them. The groups it
-connects are then verified shingle by shingle.
+at most as many parts as the sets differ in shingles. A set with more filled parts than that
+agrees with each similar set in some part, and a join on equal parts finds them. The rare set
+whose shingles fill fewer parts is joined on each of its shingles as well, so no link is missed.
+The groups that the join connects are then verified shingle by shingle.
 
 Equal sets count as one from the start. Inside a group only links that join two components are
 kept, and a group too large for one task is compared in pairs of blocks.
@@ -26,7 +27,7 @@ from paysight.llm.components import components, stored
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 BLOCK_SHINGLES = 4_000_000
-# Parts that two sets at the limit have equal on average: all differ with a chance of exp(-12).
+# Parts that two sets at the limit have equal on average, at least.
 EQUAL_PARTS = 12
 
 
@@ -47,33 +48,51 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]
 
 
 def size_band(n: int, percent: int) -> int:
-    """Sizes in bands so wide that linked sets lie in the same or in neighbouring ones."""
-    return int(np.log(n) / np.log(100 / percent) + 1e-9)
+    """Sizes in bands twice as wide as linked sets can be apart, so most have all their links in one."""
+    return int(np.log(n) / np.log(100 / percent) / 2 + 1e-9)
+
+
+def band_top(band: int, percent: int) -> float:
+    """The size at which a band ends."""
+    return (100 / percent) ** (2 * band + 2)
+
+
+def most_apart(n: int, band: int, percent: int) -> int:
+    """The most shingles in which a set of ``n`` differs from a linked one up to the top of a band."""
+    other = min(n * 100 / percent, band_top(band, percent))
+    return int((n + other) * (100 - percent) / (100 + percent) + 1e-6)
 
 
 @lru_cache(maxsize=None)
 def band_parts(band: int, percent: int) -> int:
     """Number of parts for sets up to the top of a band.
 
-    One more than linked sets can differ in is always enough to leave an equal part. Large sets
-    need fewer, as differences often share a part; small ones need more, as parts can be empty.
+    An eighth more than linked sets can differ in, so that enough parts are filled although some
+    stay empty. Small sets need more, as most of their parts are empty.
     """
-    top = (100 / percent) ** (band + 1)
+    top = band_top(band, percent)
     apart, common = 2 * top * (100 - percent) / (100 + percent), 2 * top * percent / (100 + percent)
-    n = 2
+    n = int(apart * 9 / 8) + 2
     while n < 4 * top and n * np.exp(-apart / n) * (1 - np.exp(-common / n)) < EQUAL_PARTS:
         n += max(1, n // 16)
     return n
 
 
 def sketch_keys(codes: np.ndarray, percent: int) -> np.ndarray:
-    """One key for each part that isn't empty, for the set's own size band and the next."""
+    """Keys for each size band that a linked set of the same or a larger size can lie in.
+
+    They stand for the first filled parts, one more than linked sets can differ in, so two linked
+    sets always have a key in common. Where a set fills too few parts, its shingles are keys too.
+    """
     keys = []
-    for band in (size_band(len(codes), percent), size_band(len(codes), percent) + 1):
-        parts = band_parts(band, percent)
+    for band in sorted({size_band(len(codes), percent), size_band(len(codes) * 100 // percent, percent)}):
+        parts, apart = band_parts(band, percent), most_apart(len(codes), band, percent)
         part = ((codes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
-        keys.append(np.bitwise_xor.reduceat(codes, starts) + np.uint64(band * 0x9E3779B97F4A7C15 % 2**64) + part[starts])
+        filled = np.bitwise_xor.reduceat(codes, starts) + np.uint64(band * 0x9E3779B97F4A7C15 % 2**64) + part[starts]
+        keys.append(filled[: apart + 1])
+        if len(starts) <= apart:
+            keys.append(codes)
     return np.concatenate(keys)
 
 
