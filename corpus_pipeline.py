@@ -15,6 +15,9 @@ from paysight.llm.queries import MIN_GOOD, RANKS, quality_model, tokenizer_file
 from paysight.settings import new_run_folder
 from paysight.sources.tables import read_table
 
+# Shorter benchmark texts, such as one-word answers, also occur in clean documents.
+MIN_PASSAGE_WORDS = 5
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Without the documents that the quality model takes for junk."""
@@ -27,8 +30,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Without the documents that hold a passage of the benchmark."""
-    return decontamination.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+    """Without the documents that hold a passage of the benchmark, of five words or more."""
+    return decontamination.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"), min_words=MIN_PASSAGE_WORDS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -130,13 +130,18 @@ def find_benchmark_text(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, max_benchmark_bytes: int = MAX_BENCHMARK_BYTES
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
+    min_words: int = 1,
 ) -> DataFrame:
-    """The rows of ``docs`` whose text holds no benchmark window; all columns stay."""
+    """The rows of ``docs`` whose text holds no benchmark window of ``min_words`` or more; all columns stay.
+
+    Only items shorter than a window have windows of fewer words. An answer such as "yes" also
+    occurs in clean texts, and with a higher ``min_words`` it doesn't remove them.
+    """
     shared = _shared_windows(benchmark, window_words, max_benchmark_bytes)
 
     def clean(texts: pa.Array) -> list[bool]:
         automaton = _automaton(shared.value[0])
-        return [not _hits(text, automaton)[2] for text in texts.to_pylist()]
+        return [all(size < min_words for _, (_, size) in _hits(text, automaton)[2]) for text in texts.to_pylist()]
 
     return filter_by_text(docs, clean)

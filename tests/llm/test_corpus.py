@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from paysight.llm import (
     byte_bpe, credentials, decontamination, near_duplicates, passages, quality, token_counts, token_files, toxicity, vector_search,
 )
@@ -127,6 +128,15 @@ def test_benchmark_passages_are_found_with_their_place(spark, docs, empty):
         decontamination.find_benchmark_text(docs, benchmark, max_benchmark_bytes=3)
 
 
+def test_short_benchmark_items_alone_remove_nothing(spark, tmp_path):
+    texts = ["yes it is", "yes and yes again", "so who wrote the first book of all", "nothing"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "Yes"), (2, "Who wrote the first book?")], "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.drop_benchmark_text(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 3]
+
+
 def test_spans_of_benchmark_text_with_capitals(spark):
     text = "Say: THE Quick_brown Fox, É2 twice! The quick BROWN fox é2"
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
