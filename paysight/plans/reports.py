@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysight.operators import bursts, cards, distribution, locations, quality, reports
 from paysight.settings import as_of_date
-from paysight.sources.tables import read_transactions
+from paysight.sources.tables import TRANSACTIONS, read_table, read_transactions
 
 
 def _tx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,8 +251,8 @@ def card_holder_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_transaction_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payment table's column names and types in table order."""
-    return quality.list_transaction_columns(_tx(spark, data_dir))
+    """The payment table's column names and types as stored, in table order."""
+    return quality.list_transaction_columns(read_table(spark, data_dir, TRANSACTIONS))
 
 
 def fraud_rate_by_amount_band(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paysight.functions import geo
 from paysight.operators import distribution, reports
+from paysight.plans.reports import list_transaction_columns
 from paysight.schema import conform
 from paysight.settings import as_of_date
 from paysight.sources.tables import read_transactions
@@ -77,3 +78,11 @@ def test_approximate_answers_stay_within_their_error_bounds(spark, folder):
         for p, v in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - p * n) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_listed_columns_are_the_stored_ones(spark, tmp_path):
+    tx = read_transactions(spark, data_dir("sf0.001")).limit(5)
+    stored = tx.withColumn("amt", F.col("amt").cast("double")).withColumn("note", F.lit("x"))
+    stored.write.parquet(f"{tmp_path}/card_transactions.parquet")
+    listed = [(r.column_name, r.data_type) for r in list_transaction_columns(spark, str(tmp_path)).orderBy("ordinal").collect()]
+    assert listed == stored.dtypes and ("amt", "double") in listed
