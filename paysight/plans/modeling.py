@@ -40,12 +40,13 @@ class ModelingRun:
     """One run of the modelling steps over a data folder; each step is computed once."""
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of: str | dt.date | None = None,
-                 test_size: float = 0.2, seed: int = 42):
+                 test_size: float = 0.2, seed: int = 42, max_tree_rows: int = models.MAX_TREE_ROWS):
         self.spark = spark
         self.data_dir = data_dir
         self.as_of = as_of_date(spark, as_of)
         self.test_size = test_size
         self.seed = seed
+        self.max_tree_rows = max_tree_rows
         self.folder = new_run_folder(spark, "modeling")
 
     def _store(self, df: DataFrame, name: str) -> DataFrame:
@@ -99,7 +100,7 @@ class ModelingRun:
 
     @cached_property
     def forest(self):
-        model = models.train_forest(fx.balanced_weights(models.tree_sample(self.train_rows())), seed=self.seed)
+        model = models.train_forest(fx.balanced_weights(models.tree_sample(self.train_rows(), self.max_tree_rows)), seed=self.seed)
         model.write().save(f"{self.folder}/models/{models.FOREST}")
         return model
 
@@ -109,7 +110,7 @@ class ModelingRun:
 
     @cached_property
     def boosted(self):
-        model = models.train_boosted(fx.positive_weight(models.tree_sample(self.train_rows())), seed=self.seed)
+        model = models.train_boosted(fx.positive_weight(models.tree_sample(self.train_rows(), self.max_tree_rows)), seed=self.seed)
         model.write().save(f"{self.folder}/models/{models.BOOSTED}")
         return model
 
@@ -161,9 +162,9 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "term string, coefficient double")
 
 
-def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_forest(spark: SparkSession, data_dir: str, max_tree_rows: int = models.MAX_TREE_ROWS) -> DataFrame:
     """Train the class-weighted random forest (stored) and report its fraud-class test metrics."""
-    return _new_fraud_model(spark, data_dir).metrics_row(models.FOREST)
+    return _new_fraud_model(spark, data_dir, max_tree_rows).metrics_row(models.FOREST)
 
 
 def _fraud_models(spark: SparkSession, data_dir: str) -> VersionedTables:
@@ -172,15 +173,15 @@ def _fraud_models(spark: SparkSession, data_dir: str) -> VersionedTables:
     return VersionedTables(spark, f"{workspace(spark)}/fraud_models/{key}")
 
 
-def _new_fraud_model(spark: SparkSession, data_dir: str) -> ModelingRun:
+def _new_fraud_model(spark: SparkSession, data_dir: str, max_tree_rows: int) -> ModelingRun:
     """A run with a fitted forest, made current only once the forest and its codes are stored."""
-    run = ModelingRun(spark, data_dir)
+    run = ModelingRun(spark, data_dir, max_tree_rows=max_tree_rows)
     run.store_forest()
     _fraud_models(spark, data_dir).commit({"run": spark.createDataFrame([(run.folder,)], "folder string")})
     return run
 
 
-def score_new_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_new_payments(spark: SparkSession, data_dir: str, max_tree_rows: int = models.MAX_TREE_ROWS) -> DataFrame:
     """Received payments scored by the stored fraud model, which is fitted only if there is none.
 
     One row per valid record line of the feed, stored as well. Categories that the model hasn't
@@ -188,7 +189,7 @@ def score_new_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stored = _fraud_models(spark, data_dir)
     if stored.current() is None:
-        _new_fraud_model(spark, data_dir)
+        _new_fraud_model(spark, data_dir, max_tree_rows)
     folder = stored.read("run").first().folder
     forest = RandomForestClassificationModel.load(f"{folder}/models/{models.FOREST}")
     codes = spark.read.parquet(f"{folder}/category_codes")
@@ -199,14 +200,14 @@ def score_new_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def train_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_boosted(spark: SparkSession, data_dir: str, max_tree_rows: int = models.MAX_TREE_ROWS) -> DataFrame:
     """Train boosted trees with positives weighted by the class ratio (stored) and report test metrics."""
-    return ModelingRun(spark, data_dir).metrics_row(models.BOOSTED)
+    return ModelingRun(spark, data_dir, max_tree_rows=max_tree_rows).metrics_row(models.BOOSTED)
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, max_tree_rows: int = models.MAX_TREE_ROWS) -> DataFrame:
     """Impurity-based importances of the trained forest's seven features, highest first."""
-    return spark.createDataFrame(models.importances(ModelingRun(spark, data_dir).forest),
+    return spark.createDataFrame(models.importances(ModelingRun(spark, data_dir, max_tree_rows=max_tree_rows).forest),
                                  "feature string, importance double")
 
 
@@ -219,14 +220,14 @@ def logistic_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_payments(spark: SparkSession, data_dir: str, max_tree_rows: int = models.MAX_TREE_ROWS) -> DataFrame:
     """Test rows scored by each of the three models."""
-    return score_payments_of(ModelingRun(spark, data_dir))
+    return score_payments_of(ModelingRun(spark, data_dir, max_tree_rows=max_tree_rows))
 
 
-def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_compare_models(spark: SparkSession, data_dir: str, max_tree_rows: int = models.MAX_TREE_ROWS) -> DataFrame:
     """The whole modelling job; returns the comparison table and stores the dashboard tables."""
-    run = ModelingRun(spark, data_dir)
+    run = ModelingRun(spark, data_dir, max_tree_rows=max_tree_rows)
     scored = score_payments_of(run)
     run._store(metrics.confusion_matrix(scored, ["model"]), "confusion_matrix")
     run._store(metrics.classification_report(scored, ["model"]), "classification_report")

@@ -109,6 +109,17 @@ def test_tree_sample_is_bounded_and_keeps_small_tables_whole(small_run):
     assert sorted(half.collect()) == sorted(models.tree_sample(train.repartition(5), n // 2).collect())
 
 
+@pytest.mark.parametrize("job, fit", [("train_forest", "train_forest"), ("feature_importance", "train_forest"), ("train_boosted", "train_boosted")])
+def test_training_jobs_take_the_bound_of_tree_rows(spark, monkeypatch, job, fit):
+    def fitted(train, seed):
+        raise InterruptedError(train.count())
+
+    monkeypatch.setattr(models, fit, fitted)
+    with pytest.raises(InterruptedError) as stopped:
+        getattr(modeling, job)(spark, data_dir("sf0.001"), max_tree_rows=200)
+    assert 100 < stopped.value.args[0] < 300
+
+
 def test_new_payments_are_scored_by_the_stored_model(spark, monkeypatch):
     folder = data_dir("sf0.001")
     first = modeling.score_new_payments(spark, folder)
