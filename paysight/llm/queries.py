@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysight.llm import (
-    byte_bpe, credentials, decontamination, near_duplicates, passages, quality, token_counts, token_files, toxicity, vector_search,
+    byte_bpe, credentials, decontamination, hard_negatives, importance, mixing, near_duplicates, passages, quality, token_counts, token_files, toxicity, vector_search,
 )
+from paysight.llm.numbering import numbered
 from paysight.settings import new_run_folder
 from paysight.sources.tables import read_table
 
@@ -120,3 +121,28 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of near duplicates that it belongs to."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), new_run_folder(spark, "near_duplicates"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix takes of every document; sources weigh 1, 2, 3 in turn, by name."""
+    docs, folder = read_table(spark, data_dir, "documents"), new_run_folder(spark, "mix")
+    sources = numbered(docs.select(F.col("source").cast("string")).distinct(), [F.asc_nulls_last("source")], "place", folder)
+    weights = sources.select("source", ((F.col("place") - 1) % 3 + 1).alias("weight"))
+    return mixing.plan_mix(docs, weights, folder).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"), "source", "repeats"
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn towards the words of the benchmark, and the scores of all."""
+    docs, target = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return importance.score_likeness(docs, target, new_run_folder(spark, "importance")).select(
+        "doc_id", "n_features", "weight", "score", "rank", "n_words"
+    )
+
+
+def hard_negative_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every vector whose id is divisible by 50; a seventh of the labels is changed first."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    items = read_table(spark, data_dir, "embeddings").select("vec_id", label.alias("label"), vector_search.whole_numbers().alias("vector"))
+    return hard_negatives.mine_hard_negatives(items, F.col("vec_id") % 50 == 0, new_run_folder(spark, "hard_negatives"))
