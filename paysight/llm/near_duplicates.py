@@ -3,9 +3,12 @@
 A set's shingles fall into parts by their codes, and each part keeps the exclusive or of its
 codes: a parity sketch. One shingle more or less changes one part, so two sketches differ in
 at most as many parts as the sets differ in shingles. A set with more filled parts than that
-agrees with each similar set in some part, and a join on equal parts finds them. The rare set
+agrees with each similar set in the others, and a join on equal parts finds them. The rare set
 whose shingles fill fewer parts is joined on each of its shingles as well, so no link is missed.
-The groups that the join connects are then verified shingle by shingle.
+
+Texts with a common passage agree in a few parts by chance. A set that agrees with others in
+fewer parts than it must with a similar one is dropped, and the rest are joined on their rarest
+parts only. The groups that remain are verified shingle by shingle.
 
 Equal sets count as one from the start. Inside a group only links that join two components are
 kept, and a group too large for one task is compared in pairs of blocks.
@@ -13,20 +16,23 @@ kept, and a group too large for one task is compared in pairs of blocks.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysight.llm.batches import byte_slices, sequence_codes, word_codes
 from paysight.llm.components import components, stored
+from paysight.settings import broadcast_if_small
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 BLOCK_SHINGLES = 4_000_000
+SHINGLE_KIND = 2
 # Parts that two sets at the limit have equal on average, at least.
 EQUAL_PARTS = 12
 
@@ -78,22 +84,24 @@ def band_parts(band: int, percent: int) -> int:
     return n
 
 
-def sketch_keys(codes: np.ndarray, percent: int) -> np.ndarray:
-    """Keys for each size band that a linked set of the same or a larger size can lie in.
+def sketch_keys(codes: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
+    """Keys of a set, and how many keys of each kind it has in common with any linked set, at least.
 
-    They stand for the first filled parts, one more than linked sets can differ in, so two linked
-    sets always have a key in common. Where a set fills too few parts, its shingles are keys too.
+    There is a key for every filled part, in each size band that a linked set of the same or a
+    larger size can lie in. Where that promises no common key, the shingles are keys too. The two
+    lowest bits tell a key's kind: 0 or 1 for parts of an even or odd band, 2 for shingles.
     """
-    keys = []
+    keys, least = [], [1, 1, 1]
     for band in sorted({size_band(len(codes), percent), size_band(len(codes) * 100 // percent, percent)}):
         parts, apart = band_parts(band, percent), most_apart(len(codes), band, percent)
         part = ((codes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
         filled = np.bitwise_xor.reduceat(codes, starts) + np.uint64(band * 0x9E3779B97F4A7C15 % 2**64) + part[starts]
-        keys.append(filled[: apart + 1])
+        keys.append(filled & ~np.uint64(3) | np.uint64(band % 2))
+        least[band % 2] = max(1, len(starts) - apart)
         if len(starts) <= apart:
-            keys.append(codes)
-    return np.concatenate(keys)
+            keys.append(codes & ~np.uint64(3) | np.uint64(SHINGLE_KIND))
+    return np.unique(np.concatenate(keys)), least
 
 
 def linked_sets(sets: list[np.ndarray], percent: int = MIN_PERCENT) -> np.ndarray:
@@ -134,6 +142,56 @@ def linked_sets(sets: list[np.ndarray], percent: int = MIN_PERCENT) -> np.ndarra
     return np.array([top(i) for i in range(len(sets))])
 
 
+def set_id(codes: np.ndarray) -> int:
+    """A 64-bit name for a set of shingles; equal sets share it."""
+    return int.from_bytes(blake2b(codes.tobytes(), digest_size=8).digest(), "little", signed=True)
+
+
+def _repeated_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by key and node: one for each node of the keys that several nodes have."""
+    held, shared = None, False
+    for batch in (*batches, None):
+        if batch is None or batch.num_rows:
+            rows = np.stack([c.to_numpy() for c in batch.columns]) if batch else np.zeros((2, 0), np.int64)
+            rows = rows if held is None else np.concatenate([held, rows], axis=1)
+            if not rows.size:
+                continue
+            rows = rows[:, np.concatenate([[True], (np.diff(rows) != 0).any(0)])]
+            again = np.diff(rows[0]) == 0
+            take = np.concatenate([[shared], again]) | np.concatenate([again, [False]])
+            # The last row waits for the next one.
+            held, shared = (rows[:, -1:], bool(take[-1])) if batch else (None, False)
+            done = take[:-1] if batch else take
+            found = rows[:, : len(done)][:, done]
+            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["key", "node"])
+
+
+def _candidates(sketches: DataFrame, classes: DataFrame, folder: str) -> DataFrame:
+    """Edges that connect any two sets that can be linked: each set with the first one of its rarest keys.
+
+    Let a set share ``c`` keys of a kind with others, and ``common`` of them with any linked set,
+    at least. In one order for all sets, the first key that two linked sets share is then among
+    the first ``c - common + 1`` of both. Rare keys come first, so the many sets that share a frequent one
+    rarely meet there.
+    """
+    keys = sketches.select(F.explode("keys").alias("key"), "node")
+    shared = keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_repeated_keys, "key long, node long")
+    shared = stored(shared, f"{folder}/shared")
+    counts = shared.groupBy("key").agg(F.count("*").alias("sets"))
+    kind = F.col("key").bitwiseAND(3)
+    own = Window.partitionBy("node", kind)
+    chosen = (
+        shared.join(counts, "key").join(classes.select("node", "common"), "node")
+        .withColumn("place", F.row_number().over(own.orderBy("sets", "key")))
+        .withColumn("c", F.count("*").over(own))
+        .where(F.col("place") <= F.col("c") - F.get("common", kind.cast("int")) + 1)
+        .select("key", "node")
+    )
+    chosen = stored(chosen, f"{folder}/chosen")
+    hubs = chosen.groupBy("key").agg(F.min("node").alias("hub"))
+    return chosen.join(hubs, "key").where("node != hub").select("node", "hub")
+
+
 def near_duplicates(docs: DataFrame, folder: str, percent: int = MIN_PERCENT, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles and component_id.
 
@@ -147,47 +205,40 @@ def near_duplicates(docs: DataFrame, folder: str, percent: int = MIN_PERCENT, bl
     def sketched(batches):
         seen = set()
         for batch in byte_slices(batches):
-            nodes, sizes, keys = [], [], []
+            nodes, sizes, keys, common = [], [], [], []
             for codes in shingle_sets(batch.column("text")):
-                node = int.from_bytes(blake2b(codes.tobytes(), digest_size=8).digest(), "little", signed=True)
+                node, found = set_id(codes), (None, None)
+                if len(codes) and node not in seen:
+                    seen.add(node)
+                    found = sketch_keys(codes, percent)
                 nodes.append(node if len(codes) else None)
                 sizes.append(len(codes))
-                keys.append(sketch_keys(codes, percent).view(np.int64) if len(codes) and node not in seen else None)
-                seen.add(node)
+                keys.append(None if found[0] is None else found[0].view(np.int64))
+                common.append(found[1])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "node", "n", "keys"],
+                [batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(common, pa.list_(pa.int32()))],
+                ["doc_id", "node", "n", "keys", "common"],
             )
 
-    def hubs(batches):
-        """Of rows sorted by key and node: each node of a key with the key's first node."""
-        last = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            key, node = (batch.column(c).to_numpy() for c in ("key", "node"))
-            starts = np.flatnonzero(np.diff(key, prepend=~key[:1]))
-            hub = np.repeat(node[starts], np.diff([*starts, len(key)]))
-            if last and last[0] == key[0]:
-                hub[: starts[1] if len(starts) > 1 else len(key)] = last[1]
-            last = key[-1], hub[-1]
-            real = hub != node
-            yield pa.RecordBatch.from_arrays([pa.array(node[real]), pa.array(hub[real])], ["node", "hub"])
-
     def verified(table: pa.Table) -> pa.Table:
-        nodes = table.column("node").combine_chunks()
-        sets = [s for chunk in table.column("text").chunks for s in shingle_sets(chunk)]
-        return pa.table({"node": nodes, "other": nodes.take(pa.array(linked_sets(sets, percent)))})
-
-    sketches = stored(texts.mapInArrow(sketched, "doc_id long, node long, n long, keys array<long>"), f"{folder}/sketches")
-    parts = sketches.select(F.explode("keys").alias("key"), "node")
-    candidates = parts.repartition("key").sortWithinPartitions("key", "node").mapInArrow(hubs, "node long, hub long")
-    groups = components(candidates, f"{folder}/groups").withColumnRenamed("component", "group")
-
+        sets, nodes = [], []
+        for wanted, chunk in zip(table.column("node").chunks, table.column("text").chunks):
+            for node, codes in zip(wanted.to_pylist(), shingle_sets(chunk)):
+                if set_id(codes) == node:  # rows that share a doc_id can have other texts
+                    sets.append(codes)
+                    nodes.append(node)
+        nodes, first = np.unique(np.array(nodes, np.int64), return_index=True)
+        return pa.table({"node": nodes, "other": nodes[linked_sets([sets[i] for i in first], percent)]})
+
+    schema = "doc_id long, node long, n long, keys array<long>, common array<int>"
+    sketches = stored(texts.mapInArrow(sketched, schema), f"{folder}/sketches")
     classes = stored(
-        sketches.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n")),
+        sketches.where("node IS NOT NULL").groupBy("node")
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.max("common").alias("common")),
         f"{folder}/classes",
     )
+    groups = components(_candidates(sketches, classes, folder), f"{folder}/groups").withColumnRenamed("component", "group")
     grouped = classes.join(groups, "node")
     blocks = grouped.groupBy("group").agg(F.ceil(F.sum("n") / block_shingles).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -195,10 +246,10 @@ def near_duplicates(docs: DataFrame, folder: str, percent: int = MIN_PERCENT, bl
         F.sequence(F.lit(0), F.col("blocks") - 1),
         lambda other: F.struct(F.least(own, other).alias("a"), F.greatest(own, other).alias("b")),
     )
-    dealt = grouped.join(blocks, "group").select("doc_id", "node", "group", F.explode(others).alias("pair"))
+    dealt = broadcast_if_small(grouped.join(blocks, "group").select("doc_id", "node", "group", F.explode(others).alias("pair")))
     links = (
-        texts.join(dealt, "doc_id").dropDuplicates(["node", "pair"])
-        .select("node", "group", "pair", "text").groupBy("group", "pair").applyInArrow(verified, "node long, other long")
+        texts.join(dealt, "doc_id").select("node", "group", "pair", "text")
+        .groupBy("group", "pair").applyInArrow(verified, "node long, other long")
     )
     linked = components(links, f"{folder}/links").join(classes.select("node", "doc_id"), "node")
     least = linked.groupBy("component").agg(F.min("doc_id").alias("least"))

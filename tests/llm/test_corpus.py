@@ -220,14 +220,16 @@ def test_repeated_passages_match_brute_force(docs, empty, tmp_path):
 
 @pytest.mark.parametrize("common, extra", [(8, 2), (160, 40), (400, 100), (4000, 1000)])
 @pytest.mark.parametrize("bits", [64, 40, 20])
-def test_linked_sets_always_share_a_key(common, extra, bits):
+def test_linked_sets_share_the_keys_they_must(common, extra, bits):
     # Codes made up so that the differences spread over all parts, or that all codes crowd into few.
     both = np.random.default_rng(common).integers(0, 2**bits, common, np.uint64)
     apart = np.array([k * 2**bits // extra + 1 for k in range(extra)], np.uint64)
     whole = np.union1d(both, apart)
     for one, other in ((whole, np.unique(both)), (np.union1d(both, apart[::2]), np.union1d(both, apart[1::2]))):
         assert len(np.intersect1d(one, other)) >= 0.8 * len(np.union1d(one, other))
-        assert len(np.intersect1d(near_duplicates.sketch_keys(one, 80), near_duplicates.sketch_keys(other, 80)))
+        (keys, least), (others, least_other) = (near_duplicates.sketch_keys(codes, 80) for codes in (one, other))
+        shared = np.bincount((np.intersect1d(keys, others) & np.uint64(3)).astype(int), minlength=3)
+        assert (shared >= np.maximum(least, least_other)).any()
 
 
 @pytest.mark.parametrize("block", [near_duplicates.BLOCK_SHINGLES, 300])
