@@ -102,13 +102,14 @@ def standardize(split: DataFrame, stats: dict[str, tuple[float, float]]) -> Data
     )
 
 
-def _class_counts(train: DataFrame) -> dict[float, int]:
+def class_counts(train: DataFrame) -> dict[float, int]:
+    """Rows per label."""
     return {r.label: r.n for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
 def balanced_weights(train: DataFrame) -> DataFrame:
     """Weight n / (2 n_c) per row of class c; each class's weights sum to n / 2."""
-    counts = _class_counts(train)
+    counts = class_counts(train)
     n = sum(counts.values())
     w = None
     for label, n_c in counts.items():
@@ -119,6 +120,6 @@ def balanced_weights(train: DataFrame) -> DataFrame:
 
 def positive_weight(train: DataFrame) -> DataFrame:
     """Fraud rows weigh n_negative / n_positive, legitimate rows 1."""
-    counts = _class_counts(train)
+    counts = class_counts(train)
     ratio = counts.get(0.0, 0) / counts[1.0] if counts.get(1.0) else 1.0
     return train.withColumn("weight", F.when(F.col("label") == 1.0, F.lit(float(ratio))).otherwise(F.lit(1.0)))

@@ -148,3 +148,34 @@ def compare_models(scored: DataFrame, by: list[str]) -> DataFrame:
     fraud = classification_report(scored, by).where(F.col("class") == "1").select(*by, "precision", "recall", "f1")
     auc = roc_auc(scored, by).select(*by, "roc_auc")
     return fraud.join(auc, by, "full").orderBy(F.col("roc_auc").desc_nulls_last(), *[F.col(b).asc() for b in by])
+
+
+THRESHOLDS = 100
+
+
+def threshold_report(scored: DataFrame, by: list[str]) -> DataFrame:
+    """Per model and threshold 0.00 to 0.99: flagged, caught, precision, recall and f1.
+
+    A row is flagged if its score lies above the threshold. Rows are counted once by the number
+    of thresholds below their score; summing those counts from the top gives every threshold.
+    """
+    kept = scored.where(_binary("label") & F.col("score").between(0, 1))
+    # Multiplying by 100 can be off by one step, so the nearest thresholds are compared exactly.
+    sure = F.greatest(F.floor(F.col("score") * THRESHOLDS) - 1, F.lit(0))
+    near = [(((sure + k).cast("double") / THRESHOLDS) < F.col("score")).cast("int") for k in range(3)]
+    passed = F.least(sure + near[0] + near[1] + near[2], F.lit(THRESHOLDS))
+    counts = kept.groupBy(*by, passed.cast("int").alias("step")).agg(
+        F.count("*").alias("flagged"), F.count_if(F.col("label") == 1.0).alias("caught"))
+    every = counts.select(*by).distinct().select(
+        *by, F.explode(F.sequence(F.lit(1), F.lit(THRESHOLDS))).alias("step"), F.lit(0).alias("flagged"), F.lit(0).alias("caught"))
+    from_top = Window.partitionBy(*by).orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, 0)
+    sums = counts.union(every).groupBy(*by, "step").agg(F.sum("flagged").alias("flagged"), F.sum("caught").alias("caught")).select(
+        *by, "step", *(F.sum(c).over(from_top).alias(c) for c in ("flagged", "caught")),
+        F.sum("caught").over(Window.partitionBy(*by)).alias("positives"))
+    share = lambda part, whole: F.coalesce(F.try_divide(part.cast("double"), whole), F.lit(0.0))
+    flagged, caught, positives = F.col("flagged"), F.col("caught"), F.col("positives")
+    return sums.where("step > 0").select(
+        *by, ((F.col("step") - 1) / THRESHOLDS).cast("decimal(3,2)").alias("threshold"), "flagged", "caught",
+        share(caught, flagged).alias("precision"), share(caught, positives).alias("recall"),
+        share(2 * caught, flagged + positives).alias("f1"),
+    )

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from paysight.operators import features as fx
 from paysight.operators import metrics, models
 from paysight.operators.split import stratified_split as split_rows
-from paysight.schema import COLUMN_NAMES
+from paysight.schema import COLUMN_NAMES, TIME
 from paysight.settings import as_of_date, new_run_folder, workspace
 from paysight.sources.feed import check_records
 from paysight.sources.store import VersionedTables
@@ -240,3 +240,37 @@ def score_payments_of(run: ModelingRun) -> DataFrame:
     """The test rows of ``run`` scored by each of its three models, stored with the run."""
     parts = [run.scores(name) for name in (models.LOGISTIC, models.FOREST, models.BOOSTED)]
     return run._store(parts[0].unionByName(parts[1]).unionByName(parts[2]), "scores")
+
+
+def backtest_fraud_forest(spark: SparkSession, data_dir: str, max_tree_rows: int = models.MAX_TREE_ROWS) -> DataFrame:
+    """The forest tested as it would be used: trained on all earlier payments, judged on each half-year.
+
+    The features are computed and stored once. The first half-year has nothing to train on and no
+    row. Metrics are NULL where the training rows lack a class.
+    """
+    run = ModelingRun(spark, data_dir, max_tree_rows=max_tree_rows)
+    features = fx.build_features(run.transactions, run.codes, run.as_of, keep=(TIME,))
+    start = F.make_date(F.year(TIME), F.when(F.month(TIME) < 7, 1).otherwise(7), F.lit(1))
+    rows = run._store(features.where(fx.complete_condition()).withColumn("period_start", start), "dated_features")
+    periods = [r.period_start for r in rows.select("period_start").distinct().orderBy("period_start").collect()]
+    return run._store(_union(spark, [_backtest(run, rows, period) for period in periods[1:]]), "backtest")
+
+
+BACKTEST = "period_start date, n_train long, n_test long, n_fraud long, precision double, recall double, f1 double, roc_auc double"
+
+
+def _union(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], BACKTEST))
+
+
+def _backtest(run: ModelingRun, rows: DataFrame, period: dt.date) -> DataFrame:
+    """One row: a forest fitted on all rows before ``period``, judged on those within it."""
+    train, test = rows.where(F.col("period_start") < F.lit(period)), rows.where(F.col("period_start") == F.lit(period))
+    counts = test.agg(F.count("*").alias("n_test"), F.count_if(F.col("label") == 1.0).alias("n_fraud"))
+    classes = fx.class_counts(train)
+    counts = counts.select(F.lit(period).alias("period_start"), F.lit(sum(classes.values())).cast("long").alias("n_train"), "*")
+    if len(classes) < 2:
+        return counts.select("*", *(F.lit(None).cast("double").alias(m) for m in ("precision", "recall", "f1", "roc_auc")))
+    forest = models.train_forest(fx.balanced_weights(models.tree_sample(train, run.max_tree_rows)), seed=run.seed)
+    scored = run._store(models.score(forest, test, models.FOREST), f"backtest_scores/{period}")
+    return counts.crossJoin(metrics.compare_models(scored, ["model"]).drop("model"))

@@ -11,8 +11,8 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysight.operators import bursts, cards, distribution, locations, quality, reports
-from paysight.settings import as_of_date
+from paysight.operators import bursts, cards, distribution, exposure, holders, locations, quality, reports
+from paysight.settings import as_of_date, new_run_folder
 from paysight.sources.tables import TRANSACTIONS, read_table, read_transactions
 
 
@@ -274,3 +274,20 @@ def merchant_location_outliers(spark: SparkSession, data_dir: str, factor: float
                                min_miles: float = locations.DEFAULT_MIN_MILES) -> DataFrame:
     """Payments whose merchant is far from the card's usual merchant area."""
     return locations.merchant_location_outliers(_tx(spark, data_dir), factor, min_miles)
+
+
+def build_card_holders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The card-holder table, one row per card, written to ``target`` or a fresh folder."""
+    path = f"{target or new_run_folder(spark, 'build_card_holders')}/card_holders"
+    holders.build_card_holders(_tx(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants and months where many cards paid that suffered fraud later."""
+    return exposure.common_purchase_points(_tx(spark, data_dir))
+
+
+def burst_features(spark: SparkSession, data_dir: str, gap_minutes: int = 60) -> DataFrame:
+    """Per payment, the size and duration so far of its card's current burst of payments."""
+    return bursts.burst_features(_tx(spark, data_dir), gap_minutes)

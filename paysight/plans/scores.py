@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysight.operators import metrics
-from paysight.sources.tables import MODEL_SCORES, read_table
+from paysight.operators import exposure, metrics
+from paysight.sources.tables import MODEL_SCORES, read_table, read_transactions
 
 BY = ["model_name"]
 
@@ -37,3 +37,13 @@ def score_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_scored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud-class precision, recall, F1 and ROC AUC per model of the score log, best first."""
     return metrics.compare_models(_scores(spark, data_dir), BY)
+
+
+def score_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of each model of the score log at every decision threshold."""
+    return metrics.threshold_report(_scores(spark, data_dir), BY)
+
+
+def fraud_loss_caught_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the money lost to fraud each model would have caught, and its false alarms."""
+    return exposure.fraud_loss_caught(_scores(spark, data_dir), read_transactions(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from paysight.operators import bursts, cards
-from paysight.operators.sequence import payment_order, previous_amounts
+from paysight.operators.sequence import payment_order, previous_amounts, segmented
 from paysight.sources.tables import read_transactions
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -40,6 +40,26 @@ def test_split_cards_give_the_same_bursts(spark):
             assert_same_rows(got.collect(), expected)
 
 
+def test_payments_without_a_time_are_split_too(spark):
+    # Made-up payments of one card; all or most of them have no time, and some ids repeat.
+    for timed in (0, 90):
+        rows = [dict(cc_num=1, trans_num=f"{n * 7919 % 400:04x}", amt=Decimal(n), trans_date_trans_time=dt.datetime(2026, 1, 1 + n % 9) if n < timed else None)
+                for n in range(600)]
+        tx = tx_frame(spark, rows)
+        assert_same_rows(previous_amounts(tx, rows_per_segment=40).collect(), _brute_force(tx).collect())
+        sizes = [r["count"] for r in segmented(tx, 40)[0].where("trans_date_trans_time IS NULL").groupBy("_segment").count().collect()]
+        assert len(sizes) > 5 and max(sizes) < 160
+
+
+def test_burst_features_are_the_same_in_small_segments(spark):
+    for folder in ("sf0.01", "odd"):
+        tx = read_transactions(spark, data_dir(folder))
+        expected = bursts.burst_features(tx, gap_minutes=3 * 1440).collect()
+        assert max(r.burst_size or 0 for r in expected) > 20
+        for rows_per_segment in (5, 60):
+            assert_same_rows(bursts.burst_features(tx, 3 * 1440, rows_per_segment).collect(), expected)
+
+
 def test_activity_rank_shares_ranks_and_leaves_gaps(spark):
     rows = [dict(cc_num=c, trans_num=f"{c}-{i}") for c, n in [(1, 3), (2, 3), (3, 2), (4, 2), (5, 1)] for i in range(n)]
     got = cards.card_activity_rank(tx_frame(spark, rows), k=3).collect()

@@ -167,3 +167,24 @@ def test_comparison_laws(spark):
             assert 0 <= v <= 1
         expected = 0 if r.precision + r.recall == 0 else 2 * r.precision * r.recall / (r.precision + r.recall)
         assert abs(r.f1 - expected) < 1e-12
+
+
+def test_backtest_counts_and_missing_classes(spark, tmp_path, monkeypatch):
+    # Small trees; made-up labels: no fraud before July 2026, so the first two forests can't be fitted.
+    fit = models.train_forest
+    monkeypatch.setattr(models, "train_forest", lambda train, seed: fit(train, trees=3, seed=seed, max_depth=4))
+    tx = read_table(spark, data_dir("sf0.001"), "card_transactions")
+    late = F.col("trans_date_trans_time") >= "2026-01-01"
+    tx = tx.withColumn("is_fraud", late & F.col("trans_num").rlike("^[0-4]"))
+    tx.write.parquet(f"{tmp_path}/card_transactions.parquet")
+    got = {str(r.period_start): r for r in modeling.backtest_fraud_forest(spark, str(tmp_path)).collect()}
+    assert sorted(got) == ["2025-07-01", "2026-01-01", "2026-07-01"]
+    assert got["2026-01-01"].n_train == got["2025-07-01"].n_train + got["2025-07-01"].n_test
+    assert got["2025-07-01"].n_fraud == 0 < got["2026-01-01"].n_fraud
+    assert got["2025-07-01"].roc_auc is None and got["2026-01-01"].roc_auc is None
+    last = got["2026-07-01"]
+    assert 0 <= last.roc_auc <= 1 and last.n_train == got["2026-01-01"].n_train + got["2026-01-01"].n_test
+    before = tx.where("trans_date_trans_time < '2026-07-01'")
+    before.write.parquet(f"{tmp_path}/early/card_transactions.parquet")
+    early = {str(r.period_start): r for r in modeling.backtest_fraud_forest(spark, f"{tmp_path}/early").collect()}
+    assert early["2025-07-01"] == got["2025-07-01"] and len(early) == 2
