@@ -10,8 +10,8 @@ with the same rules as the payment feed. A malformed row or a value that does no
 column fails the read (nothing is loaded) unless ``fail_fast`` is off, in which case
 invalid rows come back with NULL values and a ``reason``.
 
-Files are split across tasks by byte ranges; ``multi_line`` allows line breaks inside
-quoted fields at the price of reading each file in one task.
+Files are split across tasks by byte ranges. ``multi_line`` allows line breaks inside quoted
+fields; the lines are then stored once and put together as ``csv_records`` describes.
 """
 
 from __future__ import annotations
@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysight.schema import COLUMN_NAMES
+from paysight.settings import new_run_folder
 from paysight.sources import feed as fd
+from paysight.sources.csv_records import read_csv_records
 
 _NULL_TOKEN = "\u0000\u0001null\u0001\u0000"
 _RAW = T.StructType([T.StructField(name, T.StringType(), True) for name in COLUMN_NAMES])
 
 
-def _reader(spark: SparkSession, multi_line: bool, mode: str):
+def _reader(spark: SparkSession, mode: str):
     return (
         spark.read.schema(_RAW)
         .option("header", True)
@@ -37,16 +39,18 @@ def _reader(spark: SparkSession, multi_line: bool, mode: str):
         .option("nullValue", _NULL_TOKEN)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", multi_line)
         .option("mode", mode)
     )
 
 
 def read_payment_csv(spark: SparkSession, path: str, multi_line: bool = False, fail_fast: bool = True) -> DataFrame:
     """Typed payment rows from CSV files at ``path`` (a file, folder or glob)."""
-    raw = _reader(spark, multi_line, "FAILFAST" if fail_fast else "PERMISSIVE").csv(path)
-    fields = F.struct(*[F.col(c) for c in COLUMN_NAMES])
-    checked = raw.withColumn("reason", fd.field_failure(fields))
+    if multi_line:
+        fields = F.col("_f")
+        checked = fd.parse_records(read_csv_records(spark, path, new_run_folder(spark, "csv_records")), "record")
+    else:
+        fields = F.struct(*[F.col(c) for c in COLUMN_NAMES])
+        checked = _reader(spark, "FAILFAST" if fail_fast else "PERMISSIVE").csv(path).withColumn("reason", fd.field_failure(fields))
     if fail_fast:
         # The check is a filter, so it runs on every row read whatever columns are used.
         ok = F.coalesce(F.assert_true(F.col("reason").isNull(), F.concat(F.lit("bad payment record: "),

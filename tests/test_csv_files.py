@@ -52,6 +52,30 @@ def test_lenient_read_reports_the_reason(spark, tmp_path):
     assert sorted(r.reason or "" for r in rows) == ["", "state longer than 5 characters"]
 
 
+def test_one_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    # Made-up records; some streets hold line breaks, quotes, commas and blank lines.
+    streets = ["s", "a\nb", "a\r\nb", 'x "y"\n\n, z', "\n", "two\n\n\nbreaks", '""\n"']
+    rows = [(str(n), streets[n % 7] if n % 3 else "plain") for n in range(3000)]
+    lines = [HEADER.replace("idx", '"id\nx"'), *(_record(trans_num=n, street='"' + s.replace('"', '""') + '"') for n, s in rows)]
+    (tmp_path / "p.csv").write_bytes("\n".join([*lines, ""]).encode())
+    (tmp_path / "q.csv").write_bytes("\r\n".join([HEADER, "", _record(trans_num="last")]).encode())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000b")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 50
+        got = read_payment_csv(spark, str(tmp_path), multi_line=True).select("trans_num", "street").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted(map(tuple, got)) == sorted([*rows, ("last", "s")])
+
+
+@pytest.mark.parametrize("bad", [_record(street='"open'), _record(amt="abc"), "1,2", _record(street='"a"b"c"')])
+def test_a_bad_record_stops_a_load_with_line_breaks(spark, tmp_path, bad):
+    (tmp_path / "p.csv").write_text("\n".join([HEADER, _record(), bad, *[_record()] * 700]) + "\n")
+    with pytest.raises(Exception):
+        read_payment_csv(spark, str(tmp_path / "p.csv"), multi_line=True).collect()
+
+
 def test_round_trip_is_exact(spark, tmp_path):
     tx = read_transactions(spark, data_dir("odd"))
     write_payment_csv(tx, str(tmp_path / "out"))
