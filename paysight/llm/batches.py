@@ -87,15 +87,18 @@ def sequence_codes(codes: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def filter_by_text(docs: DataFrame, chosen: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+def filter_by_text(docs: DataFrame, chosen: Callable[[pa.Array], np.ndarray], limit: int = SLICE_BYTES) -> DataFrame:
     """The rows of ``docs`` whose text is chosen; all columns stay as they are.
 
-    ``chosen`` gives one boolean for each of the texts it gets.
+    ``chosen`` gives one boolean for each of the texts it gets, about ``limit`` bytes at a time.
     """
-    boxed = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
+    boxed = docs.select(F.struct("*").alias("row"))
 
     def filtered(batches):
-        for batch in byte_slices(batches):
-            yield batch.filter(pa.array(chosen(batch.column("text")), pa.bool_())).select(["row"])
+        for batch in batches:
+            rows = batch.column("row")
+            texts = pa.RecordBatch.from_arrays([rows, rows.field("text").cast(pa.string())], ["row", "text"])
+            for part in byte_slices([texts], limit=limit):
+                yield part.filter(pa.array(chosen(part.column("text")), pa.bool_())).select(["row"])
 
-    return boxed.mapInArrow(filtered, boxed.select("row").schema).select("row.*")
+    return boxed.mapInArrow(filtered, boxed.schema).select("row.*")

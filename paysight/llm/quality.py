@@ -25,6 +25,8 @@ STEPS = 200
 PENALTY = 1e-2
 # Repeated words are one feature beside thousands; a larger scale lets it count.
 REPEAT_SCALE = 8
+# Text rated at once; its features take some forty times as much.
+RATED_BYTES = 1 << 20
 
 
 def _grams(data: np.ndarray) -> list[np.ndarray]:
@@ -153,7 +155,7 @@ def rate_quality(docs: DataFrame, model: OrdinalModel | None, min_grade: int = 1
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def rated(batches):
-        for batch in byte_slices(batches):
+        for batch in byte_slices(batches, limit=RATED_BYTES):
             above = shared.value.above(shared.value.scores(batch.column("text")))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(above.sum(1)), pa.array(_good(above, min_grade))],
@@ -166,11 +168,11 @@ def rate_quality(docs: DataFrame, model: OrdinalModel | None, min_grade: int = 1
 def select_good(docs: DataFrame, model: OrdinalModel | None, min_p: float, min_grade: int = 1) -> DataFrame:
     """The rows of ``docs`` whose text has ``min_grade`` or more with probability ``min_p``.
 
-    All columns stay. Without a model every row stays.
+    All columns stay. A null or empty text is rated by the offset alone. Without a model every row stays.
     """
     if model is None:
         return docs
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return filter_by_text(
-        docs, lambda texts: _good(shared.value.above(shared.value.scores(texts)), min_grade) >= min_p
+        docs, lambda texts: _good(shared.value.above(shared.value.scores(texts)), min_grade) >= min_p, RATED_BYTES
     )
