@@ -33,6 +33,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 BLOCK_SHINGLES = 4_000_000
 SHINGLE_KIND = 2
+# Text cut into shingles at once; its words take some twenty times as much.
+SHINGLED_BYTES = 1 << 20
 # Parts that two sets at the limit have equal on average, at least.
 EQUAL_PARTS = 12
 
@@ -204,7 +206,7 @@ def near_duplicates(docs: DataFrame, folder: str, percent: int = MIN_PERCENT, bl
 
     def sketched(batches):
         seen = set()
-        for batch in byte_slices(batches):
+        for batch in byte_slices(batches, limit=SHINGLED_BYTES):
             nodes, sizes, keys, common = [], [], [], []
             for codes in shingle_sets(batch.column("text")):
                 node, found = set_id(codes), (None, None)
@@ -223,8 +225,8 @@ def near_duplicates(docs: DataFrame, folder: str, percent: int = MIN_PERCENT, bl
 
     def verified(table: pa.Table) -> pa.Table:
         sets, nodes = [], []
-        for wanted, chunk in zip(table.column("node").chunks, table.column("text").chunks):
-            for node, codes in zip(wanted.to_pylist(), shingle_sets(chunk)):
+        for batch in byte_slices(table.to_batches(), limit=SHINGLED_BYTES):
+            for node, codes in zip(batch.column("node").to_pylist(), shingle_sets(batch.column("text"))):
                 if set_id(codes) == node:  # rows that share a doc_id can have other texts
                     sets.append(codes)
                     nodes.append(node)
