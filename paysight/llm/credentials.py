@@ -9,6 +9,8 @@ nothing is shuffled and a crowded text costs no other.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,29 @@ COMPLEMENTS = {
 }
 
 SPAN = "struct<start:int,kind:int,end:int>"
+# Spans added to one array before the next is begun.
+CHUNK = 256
+
+
+def _gathered(items: Column, state: dict[str, Column], step: Callable[[Column, Column], Column]) -> Column:
+    """The spans that ``step`` adds to ``out`` on its way over ``items``, beside the rest of its state.
+
+    Adding to an array copies it, so the spans are gathered in chunks.
+    """
+    none = F.array().cast(f"array<{SPAN}>")
+
+    def chunk(items: Column, done: Column, at: Column) -> Column:
+        kept = lambda of: [of[name].alias(name) for name in state]
+        after = lambda last: F.struct(*kept(last), F.concat(done["chunks"], F.array(last["out"])).alias("chunks"))
+        return F.aggregate(F.slice(items, at * CHUNK + 1, F.lit(CHUNK)), F.struct(*kept(done), none.alias("out")), step, after)
+
+    def whole(items: Column) -> Column:
+        chunks = F.sequence(F.lit(0), F.floor(F.size(items) / CHUNK).cast("int"))
+        start = F.struct(*(value.alias(name) for name, value in state.items()), F.array().cast(f"array<array<{SPAN}>>").alias("chunks"))
+        return F.aggregate(chunks, start, lambda done, at: chunk(items, done, at), lambda done: F.flatten(done["chunks"]))
+
+    # In an array of one, so that the items are computed once and not for every chunk.
+    return F.get(F.transform(F.array(items), whole), F.lit(0))
 
 
 def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -55,19 +80,35 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
         start = done["at"] + part["gap"]
         end = start + F.coalesce(part["size"], F.lit(0))
         span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
-        found = F.when(part["value"] >= least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
-        return F.struct(end.alias("at"), found.alias("spans"))
+        found = F.when(part["value"] >= least, F.concat(done["out"], F.array(span))).otherwise(done["out"])
+        return F.struct(end.alias("at"), found.alias("out"))
 
-    none = F.array().cast(f"array<{SPAN}>")
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step, lambda done: done["spans"])).otherwise(none)
+    found = _gathered(parts, {"at": F.lit(0)}, step)
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def _linked(kind: str, scope: int) -> Column:
-    """The spans of a weak kind with a completing part at most ``scope`` characters away."""
-    others = F.concat(*COMPLEMENTS[kind])
-    near = lambda a, b: (a["start"] - b["end"] <= scope) & (b["start"] - a["end"] <= scope)
-    return F.filter(F.col(kind), lambda a: F.exists(others, lambda b: near(a, b)))
+    """The spans of a weak kind with a completing part at most ``scope`` characters away.
+
+    An interval join in one pass: all spans are visited by start. A weak one is linked if the
+    completing parts before it reach close enough; otherwise it waits for the next such part,
+    which is the closest one after it.
+    """
+    tagged = lambda spans, weak: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(weak).alias("weak"), s.alias("span")))
+    spans = F.array_sort(F.concat(tagged(F.col(kind), True), tagged(F.concat(*COMPLEMENTS[kind]), False)))
+    none = F.array().cast(f"array<{SPAN}>")
+
+    def step(done: Column, one: Column) -> Column:
+        own, close = F.array(one["span"]), one["start"] - done["reach"] <= scope
+        near = F.filter(done["waiting"], lambda weak: one["start"] - weak["end"] <= scope)
+        return F.struct(
+            F.when(one["weak"], done["reach"]).otherwise(F.greatest(done["reach"], one["span"]["end"])).alias("reach"),
+            F.when(~one["weak"], none).when(close, near).otherwise(F.concat(near, own)).alias("waiting"),
+            F.when(~one["weak"], F.concat(done["out"], near)).when(close, F.concat(done["out"], own)).otherwise(done["out"]).alias("out"),
+        )
+
+    linked = F.array_sort(_gathered(spans, {"reach": F.lit(-scope - 1), "waiting": none}, step))
+    return F.when(F.size(kind) > 0, linked).otherwise(none)
 
 
 def spans_text(spans: Column) -> Column:
