@@ -1,4 +1,4 @@
-"""Where stolen card data may come from, and how much fraud loss the models would have caught."""
+"""Where stolen card data may come from, what the models would have caught, and what to review."""
 
 from __future__ import annotations
 
@@ -50,3 +50,29 @@ def fraud_loss_caught(scores: DataFrame, tx: DataFrame) -> DataFrame:
     )
     share = pct_share(F.col("caught_amount"), F.col("fraud_amount"), 2)
     return sums.select("model_name", "n_payments", "fraud_amount", "caught_amount", share.alias("caught_pct"), "false_alarms")
+
+
+def fraud_review_cases(scores: DataFrame, tx: DataFrame, model_name: str) -> DataFrame:
+    """cc_num, n_payments, amount_at_risk and the payments that ``model_name`` flagged, one case per card.
+
+    A payment is flagged if any of its predictions is 1 and has its highest score, its earliest time
+    and its largest amount; repeated rows change nothing. The most suspicious payments come first. A
+    case holds all flagged payments of its card, as the review needs them together.
+    """
+    valid = F.when(F.col("score").between(0, 1), F.col("score") + 0.0)
+    flagged = (
+        scores.where(F.col("model_name") == model_name).groupBy("trans_num")
+        .agg(F.max(F.col("prediction") == 1.0).alias("flagged"), F.max(valid).alias("score"))
+        .where("flagged").select("trans_num", "score")
+    )
+    payments = tx.select("cc_num", "trans_num", TIME, "amt").join(broadcast_if_small(flagged), "trans_num")
+    payments = payments.groupBy("cc_num", "trans_num", "score").agg(F.min(TIME).alias("time"), F.max("amt").alias("amt"))
+    # Missing scores last, then the highest first.
+    rank = (F.col("score").isNull().alias("unscored"), (-F.col("score")).alias("order"))
+    ranked = F.sort_array(F.collect_list(F.struct(*rank, "trans_num", "score", "time", "amt")))
+    return payments.groupBy("cc_num").agg(
+        F.count("*").alias("n_payments"),
+        F.coalesce(F.sum("amt"), F.lit(0)).cast("decimal(20,2)").alias("amount_at_risk"),
+        F.transform(ranked, lambda p: F.struct(p["trans_num"].alias("trans_num"), p["score"].alias("score"),
+                                               p["time"].alias("time"), p["amt"].alias("amt"))).alias("payments"),
+    )

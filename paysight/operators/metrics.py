@@ -83,8 +83,8 @@ def accuracy(scored: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def _score_bucket(s: Column) -> Column:
-    """An order-preserving bucket of a score: 1/1024 of a binary order of magnitude.
+def value_bucket(s: Column) -> Column:
+    """An order-preserving bucket of a number: 1/1024 of a binary order of magnitude.
 
     Buckets are narrow where scores crowd (near 0 for most legitimate payments), so no
     bucket holds a large share of the distinct scores; probabilities in [1e-9, 1] use at
@@ -112,7 +112,7 @@ def roc_auc(scored: DataFrame, by: list[str]) -> DataFrame:
         kept.select(*by, (F.col("score") + F.lit(0.0)).alias("_s"), (F.col("label") == 1.0).alias("_pos"))
         .groupBy(*by, "_s")
         .agg(F.count_if("_pos").alias("_p"), F.count_if(~F.col("_pos")).alias("_q"))
-        .withColumn("_b", _score_bucket(F.col("_s")))
+        .withColumn("_b", value_bucket(F.col("_s")))
     )
     # Stored once: the buckets and the pairs must come from the same counts.
     hist = store_lookup(hist)

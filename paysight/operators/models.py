@@ -47,15 +47,15 @@ def tree_sample(train: DataFrame, max_rows: int = MAX_TREE_ROWS) -> DataFrame:
     return train.where(F.pmod(F.xxhash64("trans_num", *FEATURES), F.lit(1 << 30)) < int(max_rows / n * (1 << 30)))
 
 
-def assemble(df: DataFrame) -> DataFrame:
-    """Adds the ``features`` vector in the fixed feature order."""
-    return VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="error").transform(df)
+def assemble(df: DataFrame, inputs: list[str] = FEATURES) -> DataFrame:
+    """Adds the ``features`` vector of ``inputs``, in their order."""
+    return VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="error").transform(df)
 
 
-def _fit(estimator, train: DataFrame):
+def _fit(estimator, train: DataFrame, inputs: list[str] = FEATURES):
     # Iterative training checkpoints its intermediate state to the shared checkpoint folder.
     checkpoint_dir(train.sparkSession)
-    data = assemble(train).select("features", "label", "weight").persist(StorageLevel.MEMORY_AND_DISK)
+    data = assemble(train, inputs).select("features", "label", "weight").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return estimator.fit(data)
     finally:
@@ -72,16 +72,17 @@ def train_logistic(train: DataFrame, max_iter: int = 1000, tol: float = 1e-10):
     return _fit(lr, train)
 
 
-def train_forest(train: DataFrame, trees: int = 100, seed: int = 42, max_depth: int = 30):
-    """Weighted random forest, 2 of 7 features tried per split."""
+def train_forest(train: DataFrame, trees: int = 100, seed: int = 42, max_depth: int = 30,
+                 inputs: list[str] = FEATURES, tried: int = 2):
+    """Weighted random forest on ``inputs``, of which ``tried`` are tried per split."""
     # Deep trees: each row's node id is cached (and checkpointed every 10 levels) instead of
     # shipping the trees to the tasks at every level.
     rf = RandomForestClassifier(
         featuresCol="features", labelCol="label", weightCol="weight", numTrees=trees, maxDepth=max_depth,
-        maxBins=TREE_BINS, featureSubsetStrategy="2", seed=seed, minInstancesPerNode=1,
+        maxBins=TREE_BINS, featureSubsetStrategy=str(tried), seed=seed, minInstancesPerNode=1,
         cacheNodeIds=True, checkpointInterval=10,
     )
-    return _fit(rf, train)
+    return _fit(rf, train, inputs)
 
 
 def train_boosted(train: DataFrame, rounds: int = 100, seed: int = 42, max_depth: int = 6, step: float = 0.3):
@@ -93,10 +94,10 @@ def train_boosted(train: DataFrame, rounds: int = 100, seed: int = 42, max_depth
     return _fit(gbt, train)
 
 
-def score(model, rows: DataFrame, name: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def score(model, rows: DataFrame, name: str, keep: tuple[str, ...] = (), inputs: list[str] = FEATURES) -> DataFrame:
     """model, trans_num, label, prediction (score above 0.5), score (fraud probability), ``keep``."""
     p = vector_to_array(F.col("probability"))[1]
-    return model.transform(assemble(rows)).select(
+    return model.transform(assemble(rows, inputs)).select(
         F.lit(name).alias("model"), "trans_num", "label",
         F.when(p > 0.5, 1.0).otherwise(0.0).alias("prediction"), p.alias("score"), *keep,
     )
@@ -116,7 +117,7 @@ def logistic_terms(model) -> list[tuple[str, float]]:
     return [*zip(FEATURES, coefs), ("intercept", float(model.intercept))]
 
 
-def importances(forest) -> list[tuple[str, float]]:
+def importances(forest, inputs: list[str] = FEATURES) -> list[tuple[str, float]]:
     """Impurity-based importances, normalized to sum to 1, highest first."""
     values = forest.featureImportances.toArray().tolist()
-    return sorted(zip(FEATURES, values), key=lambda fv: (-fv[1], fv[0]))
+    return sorted(zip(inputs, values), key=lambda fv: (-fv[1], fv[0]))

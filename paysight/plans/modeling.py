@@ -26,8 +26,10 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysight.functions.time import month_start
 from paysight.operators import features as fx
-from paysight.operators import metrics, models
+from paysight.operators import history, metrics, models, signals
+from paysight.operators.bursts import burst_features
 from paysight.operators.split import stratified_split as split_rows
 from paysight.schema import COLUMN_NAMES, TIME
 from paysight.settings import as_of_date, new_run_folder, workspace
@@ -274,3 +276,51 @@ def _backtest(run: ModelingRun, rows: DataFrame, period: dt.date) -> DataFrame:
     forest = models.train_forest(fx.balanced_weights(models.tree_sample(train, run.max_tree_rows)), seed=run.seed)
     scored = run._store(models.score(forest, test, models.FOREST), f"backtest_scores/{period}")
     return counts.crossJoin(metrics.compare_models(scored, ["model"]).drop("model"))
+
+
+BURST_FEATURES = ["burst_size", "burst_seconds"]
+# Features of each set, and how many of them the forest tries per split.
+FEATURE_SETS = {"base": (fx.FEATURES, 2), "extended": ([*fx.FEATURES, *BURST_FEATURES, *history.HISTORY_FEATURES], 3)}
+NO_HISTORY = -1.0
+
+
+def compare_feature_sets(spark: SparkSession, data_dir: str, max_tree_rows: int = models.MAX_TREE_ROWS) -> DataFrame:
+    """Whether burst and history features improve the forest: one row of test metrics per feature set.
+
+    Both forests are fitted and judged on the same rows, which are those of ``train_forest``. A
+    missing history value enters the model as -1, outside the range of the others. The split and the
+    importances of both forests are stored.
+    """
+    run = ModelingRun(spark, data_dir, max_tree_rows=max_tree_rows)
+    added = [*BURST_FEATURES, *history.HISTORY_FEATURES]
+    burst = burst_features(run.transactions).where(F.col(TIME).isNotNull()).select("cc_num", TIME, *BURST_FEATURES).distinct()
+    known = history.with_history(run.transactions).join(burst, ["cc_num", TIME], "left")
+    known = known.fillna(NO_HISTORY, [name for name in added if name not in BURST_FEATURES])
+    rows = fx.build_features(known, run.codes, run.as_of, keep=tuple(added)).where(fx.complete_condition())
+    split = run._store(split_rows(rows, run.test_size, run.seed), "extended_split")
+    train = fx.balanced_weights(models.tree_sample(split.where("NOT is_test"), run.max_tree_rows))
+    scored, used = [], []
+    for name, (inputs, tried) in FEATURE_SETS.items():
+        forest = models.train_forest(train, seed=run.seed, inputs=inputs, tried=tried)
+        scored.append(run._store(models.score(forest, split.where("is_test"), name, inputs=inputs), f"feature_set_scores/{name}"))
+        used += [(name, feature, importance) for feature, importance in models.importances(forest, inputs)]
+    run._store(spark.createDataFrame(used, "feature_set string, feature string, importance double"), "feature_set_importance")
+    sizes = F.create_map(*(F.lit(x) for name, (inputs, _) in FEATURE_SETS.items() for x in (name, len(inputs))))
+    found = metrics.compare_models(scored[0].union(scored[1]), ["model"])
+    return run._store(found.select(
+        F.col("model").alias("feature_set"), sizes[F.col("model")].alias("n_features"), "precision", "recall", "f1", "roc_auc",
+    ), "feature_set_comparison")
+
+
+def fraud_signal_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each feature, and a spending spike, separates fraud by itself; strongest first."""
+    run = ModelingRun(spark, data_dir)
+    return signals.fraud_signal_strength(run.transactions, run.features)
+
+
+def monitor_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of receipt and feature, how far received payments have moved from the stored ones."""
+    run = ModelingRun(spark, data_dir)
+    received = check_records(read_table(spark, data_dir, PAYMENT_FEED)).where("is_valid")
+    received = received.withColumn("month", month_start("received_at"))
+    return signals.feature_drift(run.features, fx.build_features(received, run.codes, run.as_of, keep=("month",)))

@@ -11,7 +11,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysight.operators import bursts, cards, distribution, exposure, holders, locations, quality, reports
+from paysight.operators import bursts, cards, distribution, exposure, history, holders, locations, quality, reports
 from paysight.settings import as_of_date, new_run_folder
 from paysight.sources.tables import TRANSACTIONS, read_table, read_transactions
 
@@ -291,3 +291,9 @@ def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def burst_features(spark: SparkSession, data_dir: str, gap_minutes: int = 60) -> DataFrame:
     """Per payment, the size and duration so far of its card's current burst of payments."""
     return bursts.burst_features(_tx(spark, data_dir), gap_minutes)
+
+
+def payment_history_features(spark: SparkSession, data_dir: str, days: int = history.HISTORY_DAYS,
+                             label_delay: int = history.LABEL_DELAY_DAYS) -> DataFrame:
+    """Per payment, what was known beforehand of its card's spending and its merchant's fraud."""
+    return history.payment_history_features(_tx(spark, data_dir), days, label_delay)

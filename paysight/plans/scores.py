@@ -47,3 +47,8 @@ def score_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_loss_caught_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the money lost to fraud each model would have caught, and its false alarms."""
     return exposure.fraud_loss_caught(_scores(spark, data_dir), read_transactions(spark, data_dir))
+
+
+def fraud_review_cases(spark: SparkSession, data_dir: str, model_name: str = "forest_v3") -> DataFrame:
+    """One case per card with the payments that ``model_name`` flagged as fraud, the most suspicious first."""
+    return exposure.fraud_review_cases(_scores(spark, data_dir), read_transactions(spark, data_dir), model_name)

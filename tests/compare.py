@@ -22,6 +22,10 @@ def _norm(v, places: int):
         return (3, v)
     if isinstance(v, (dt.datetime, dt.date)):
         return (5, v.isoformat())
+    if isinstance(v, dict):
+        v = tuple(v.values())
+    if isinstance(v, (list, tuple)):
+        return (7, tuple(_norm(x, places) for x in v))
     return (6, str(v))
 
 

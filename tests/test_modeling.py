@@ -188,3 +188,22 @@ def test_backtest_counts_and_missing_classes(spark, tmp_path, monkeypatch):
     before.write.parquet(f"{tmp_path}/early/card_transactions.parquet")
     early = {str(r.period_start): r for r in modeling.backtest_fraud_forest(spark, f"{tmp_path}/early").collect()}
     assert early["2025-07-01"] == got["2025-07-01"] and len(early) == 2
+
+
+def test_feature_sets_are_compared_on_the_rows_of_the_forest(spark, monkeypatch):
+    # Small trees, as only the rows and inputs are of interest here.
+    fit, seen = models.train_forest, []
+
+    def small(train, seed, inputs, tried):
+        seen.append((train, list(inputs), tried))
+        return fit(train, trees=5, seed=seed, max_depth=5, inputs=inputs, tried=tried)
+
+    monkeypatch.setattr(models, "train_forest", small)
+    folder = data_dir("sf0.001")
+    rows = {r.feature_set: r for r in modeling.compare_feature_sets(spark, folder).collect()}
+    assert {name: r.n_features for name, r in rows.items()} == {"base": 7, "extended": 13}
+    assert [(len(inputs), tried) for _, inputs, tried in seen] == [(7, 2), (13, 3)]
+    columns = ["trans_num", "label", *fx.FEATURES]
+    expected = ModelingRun(spark, folder).train_rows().select(columns).collect()
+    for train, _, _ in seen:
+        assert sorted(train.select(columns).collect()) == sorted(expected)
