@@ -31,11 +31,11 @@ def byte_slices(
 
 
 def by_bytes(texts: Iterable[str], limit: int) -> Iterator[list[str]]:
-    """The texts in lists of about equal total length."""
+    """The texts in lists of about ``limit`` bytes of UTF-8."""
     held, size = [], 0
     for text in texts:
         held.append(text)
-        size += len(text)
+        size += len(text) if text.isascii() else len(text.encode())
         if size >= limit:
             yield held
             held, size = [], 0

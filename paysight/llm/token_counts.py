@@ -11,6 +11,7 @@ import json
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 
 from paysight.llm.batches import by_bytes, byte_slices
 
-BATCH_CHARS = 1 << 18
+BATCH_BYTES = 1 << 18
 KNOWN_PIECES = 1_200_000
 KNOWN_CHARS = 64
+# A space behind a visible character: no token reaches across its front.
+SAFE_CUT = re.compile(r"(?<=\S) ")
 
 
 def can_split(tokenizer_path: str) -> bool:
@@ -46,10 +49,20 @@ def can_split(tokenizer_path: str) -> bool:
     )
 
 
+def safe_pieces(text: str, size: int) -> list[str]:
+    """The text in pieces of about ``size`` characters, cut only where no token reaches across."""
+    pieces, start = [], 0
+    while len(text) - start > size and (cut := SAFE_CUT.search(text, start + size)):
+        pieces.append(text[start : cut.start()])
+        start = cut.start()
+    return [*pieces, text[start:]] if pieces else [text]
+
+
 class PieceEncoder:
     """Encodes texts by a ``tokenizers`` file, each distinct piece of a batch once.
 
-    Texts are cut in front of single spaces. Ids of pieces are remembered from batch to batch,
+    Texts are cut in front of single spaces; those with other white space around spaces aren't
+    looked up by piece, but long ones are cut too. Ids of pieces are remembered from batch to batch,
     or only their number with ``lengths_only``.
     """
 
@@ -66,13 +79,13 @@ class PieceEncoder:
         self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def _ids(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
-        for group in by_bytes(texts, BATCH_CHARS):
+        for group in by_bytes(texts, BATCH_BYTES):
             for found in self.tokenizer.encode_batch_fast(group, add_special_tokens=False):
                 yield np.array(found.ids, "<u4")
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode the pieces, each after a space, as one text, and cut its ids where they end."""
-        for group in by_bytes(pieces, BATCH_CHARS):
+        for group in by_bytes(pieces, BATCH_BYTES):
             (ids,) = self._ids(["".join([" " + piece for piece in group])])
             ends = np.cumsum([1 + len(piece.encode()) for piece in group])
             cuts = [0, *(np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1).tolist()]
@@ -86,7 +99,7 @@ class PieceEncoder:
         coded = fields.flatten().dictionary_encode()
         pieces = coded.dictionary.to_pylist()
         index = coded.indices.to_numpy().astype(np.int64)
-        # A cut is safe only behind a visible character; texts with any other cut are encoded whole.
+        # A cut is safe only behind a visible character; texts with any other cut go to the tokenizer in long pieces.
         ends = pc.utf8_slice_codeunits(coded.dictionary, -1)
         loose = pc.or_(pc.equal(ends, ""), pc.utf8_is_space(ends)).to_numpy(zero_copy_only=False)[index]
         whole = np.diff(np.concatenate([[0], np.cumsum(loose)])[starts]) > 0
@@ -104,7 +117,10 @@ class PieceEncoder:
         # A text's first piece has no space in front of it.
         index[starts[:-1]] = len(kept) + np.arange(len(texts))
         first = pc.if_else(pa.array(whole), texts, pc.list_element(fields, 0)).to_pylist()
-        return kept + [self.keep(ids) for ids in self._ids(first)], index, starts
+        parts = [safe_pieces(text, BATCH_BYTES) if self.split else [text] for text in first]
+        ids = self._ids(part for text in parts for part in text)
+        joined = (next(ids) if len(text) == 1 else np.concatenate(list(islice(ids, len(text)))) for text in parts)
+        return kept + [self.keep(found) for found in joined], index, starts
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """Number of tokens of each text."""
@@ -130,7 +146,7 @@ def length_counter(path: str) -> Callable[[pa.Array], Sequence[int]]:
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         return lambda texts: [
-            len(ids) for group in by_bytes(texts.to_pylist(), BATCH_CHARS) for ids in model.encode(group, num_threads=1)
+            len(ids) for group in by_bytes(texts.to_pylist(), BATCH_BYTES) for ids in model.encode(group, num_threads=1)
         ]
     return PieceEncoder(path, lengths_only=True).lengths
 

@@ -192,13 +192,14 @@ def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel | None:
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel | None:
     """Fit on at most ``max_labelled`` documents of each label, chosen by a hash of their ids.
 
-    ``labels`` has doc_id and toxic, 0 or 1; other values and nulls don't count.
+    ``labels`` has doc_id and toxic, 0 or 1; other values and nulls don't count. A text that several
+    documents share counts once, as toxic if any of them is.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
     order = [F.xxhash64("doc_id"), "doc_id"]
     sample = known.where("toxic = 1").orderBy(*order).limit(max_labelled).union(known.where("toxic = 0").orderBy(*order).limit(max_labelled))
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(F.broadcast(sample), "doc_id")
-    rows = rows.dropDuplicates(["text"]).select("doc_id", "text", "toxic").toArrow().sort_by("doc_id")
+    rows = rows.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")).toArrow().sort_by("doc_id")
     return fit_toxicity(rows.column("text").to_pylist(), rows.column("toxic").to_pylist())
 
 

@@ -19,6 +19,7 @@ import corpus_pipeline
 from paysight.llm import (
     byte_bpe, credentials, decontamination, near_duplicates, passages, quality, token_counts, token_files, toxicity, vector_search,
 )
+from paysight.llm.batches import by_bytes
 from paysight.llm.components import components
 
 JSON = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -80,6 +81,33 @@ def test_token_counts_and_files_match_the_library(spark, docs, empty, tmp_path):
     assert token_files.token_offsets(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_long_texts_with_odd_spacing_reach_the_tokenizer_in_pieces(monkeypatch):
+    # Made-up texts with white space of all kinds, where not every space is a safe cut.
+    rng = random.Random(3)
+    gaps = [" "] * 20 + ["  ", "\n ", " \n", "\t", "\u00a0 ", " \u3000", "   "]
+    texts = ["".join(rng.choice(["don't", "x1", "한국어", "naïve", "...", "<|end", "42"]) + rng.choice(gaps) for _ in range(n)) for n in (3000, 40, 900)]
+    texts += [" " * 700, "", "a" * 900 + "  b " * 300]
+    monkeypatch.setattr(token_counts, "BATCH_BYTES", 256)
+    encoder, calls = token_counts.PieceEncoder(JSON), []
+    library = encoder.tokenizer
+
+    class Watched:
+        def encode_batch_fast(self, group, add_special_tokens):
+            calls.extend(map(len, group))
+            return library.encode_batch_fast(group, add_special_tokens=add_special_tokens)
+
+    encoder.tokenizer = Watched()
+    ids, starts = encoder.ids(pa.array(texts))
+    for text, a, b in zip(texts, starts, starts[1:]):
+        assert ids[a:b].tolist() == library.encode(text, add_special_tokens=False).ids
+    assert max(calls) < 1300 and len(max(texts, key=len)) > 9000
+
+
+def test_batches_hold_equal_bytes():
+    groups = list(by_bytes(["한국어"] * 100 + ["abc"] * 300, 90))
+    assert [len(group) for group in groups] == [10] * 10 + [30] * 10
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_other_tokenizers_encode_whole_texts(docs, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -296,6 +324,14 @@ def test_toxic_spans_on_held_out_texts(spark, docs):
     assert toxicity.score_toxicity(docs, None).where("score = 0").count() == docs.count()
 
 
+def test_a_shared_text_is_toxic_if_any_of_its_documents_is(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit_toxicity", lambda texts, toxic: dict(zip(texts, toxic)))
+    rows = spark.createDataFrame([(i, "same" if i % 2 else f"text {i}") for i in range(20)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i == 7)) for i in range(20)], "doc_id long, toxic int")
+    got = toxicity.train_toxicity(rows, labels)
+    assert got["same"] == 1 and sum(got.values()) == 1 and len(got) == 11
+
+
 def test_marginals_match_all_labelings():
     odds, steps = np.array([0.5, 3.0, 0.2, 1.5]), np.array([[1.0, 0.4], [0.3, 2.0]])
     total, toxic = 0.0, np.zeros(4)
