@@ -1,14 +1,16 @@
 """Benchmark decontamination: find test questions and answers inside training texts.
 
 Every benchmark text is cut into windows of consecutive normalised words. One Aho-Corasick
-automaton holds all windows, so each document is read once however many there are. Matches
-are reported as word counts and as spans of the original text.
+automaton holds all windows, so each document is read once however many there are; only a very
+large benchmark takes several automata. Matches are reported as word counts and as spans of the
+original text.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -16,9 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysight.llm.batches import byte_slices, filter_by_text
+from paysight.llm.components import stored
+from paysight.settings import new_run_folder
 
 WINDOW_WORDS = 10
-MAX_BENCHMARK_BYTES = 64 << 20
+# Letters of all windows in one automaton, which takes some 40 bytes for each.
+MAX_LETTERS = 8 << 20
 # The same words in a text as it was written, capitals included.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -31,14 +36,28 @@ def normal_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(NORMAL).split()
 
 
-def benchmark_windows(items: list[tuple], size: int = WINDOW_WORDS) -> dict[str, set]:
-    """Each window, words between single spaces, with the ids of the items that hold it."""
+def benchmark_windows(
+    items: Iterable[tuple], size: int = WINDOW_WORDS, max_letters: int = MAX_LETTERS
+) -> Iterator[dict[str, set]]:
+    """Each window, words between single spaces, with the ids of the items that hold it.
+
+    The windows come in parts of about ``max_letters``. One that several items hold may be in
+    several parts. Without windows there is one empty part.
+    """
     windows: dict[str, set] = {}
+    letters = 0
     for item_id, text in items:
         words = normal_words(text)
         for i in range(max(1, len(words) - size + 1) if words else 0):
-            windows.setdefault(b" ".join([b"", *words[i : i + size], b""]).decode(), set()).add(item_id)
-    return windows
+            if letters >= max_letters:
+                yield windows
+                windows, letters = {}, 0
+            window = b" ".join([b"", *words[i : i + size], b""]).decode()
+            if window not in windows:
+                windows[window] = set()
+                letters += len(window)
+            windows[window].add(item_id)
+    yield windows
 
 
 @lru_cache(maxsize=1)
@@ -65,15 +84,25 @@ def _merged(spans: list[tuple[int, int]]) -> list[list[int]]:
     return out
 
 
-def _shared_windows(benchmark: DataFrame, window_words: int, max_bytes: int):
-    """The benchmark's windows and their items, on every executor, after a check of their size."""
-    items = benchmark.select("item_id", F.col("text").cast("string"))
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > max_bytes:
-        raise ValueError(f"the benchmark has {size} bytes of text, over the limit of {max_bytes}")
-    windows = benchmark_windows([tuple(row) for row in items.collect()], window_words)
-    owners = [tuple(str(i) for i in ids if i is not None) for ids in windows.values()]
-    return benchmark.sparkSession.sparkContext.broadcast((tuple(windows), owners))
+def _scan_for_all(docs: DataFrame, benchmark: DataFrame, scan: Callable, window_words: int, max_letters: int) -> DataFrame:
+    """``scan(docs, shared, last)`` for each part of the benchmark's windows, each time on what it returned before.
+
+    ``shared`` holds the windows of a part and their items on every executor. What all scans but
+    the last return is stored, so no process holds two automata at once.
+    """
+    spark = docs.sparkSession
+    items = benchmark.select("item_id", F.col("text").cast("string")).distinct().toLocalIterator()
+    parts = benchmark_windows(items, window_words, max_letters)
+    share = lambda part: spark.sparkContext.broadcast(
+        (tuple(part), [tuple(str(i) for i in ids if i is not None) for ids in part.values()])
+    )
+    shared, folder = share(next(parts)), None
+    for n, part in enumerate(parts):
+        folder = folder or new_run_folder(spark, "benchmark_text")
+        docs = stored(scan(docs, shared, False), f"{folder}/part={n}")
+        shared.unpersist()
+        shared = share(part)
+    return scan(docs, shared, True)
 
 
 def _hits(text: str | None, automaton) -> tuple[int, str, list]:
@@ -84,7 +113,7 @@ def _hits(text: str | None, automaton) -> tuple[int, str, list]:
 
 
 def find_benchmark_text(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, max_benchmark_bytes: int = MAX_BENCHMARK_BYTES
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, max_letters: int = MAX_LETTERS
 ) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_words, n_hit, item_ids and spans.
 
@@ -94,54 +123,72 @@ def find_benchmark_text(
     are null, empty or without words have no words and no hits; a benchmark item with a null id
     marks words but adds no id; repeated rows of either table change nothing for others.
 
-    The benchmark is sent to every task, so its size is checked first: texts of more than
-    ``max_benchmark_bytes`` in all raise ``ValueError``.
+    An automaton holds windows of about ``max_letters`` letters in all. A larger benchmark takes
+    several automata, one after another, and gives the same result.
     """
-    shared = _shared_windows(benchmark, window_words, max_benchmark_bytes)
 
-    def found(text: str | None, automaton, owners) -> tuple:
+    def found(text: str | None, runs: list, ids: list, automaton, owners) -> tuple:
+        """The number of words, and the runs of hit words and items, those of earlier parts included."""
         n, line, hits = _hits(text, automaton)
-        if not hits:
-            return n, 0, [], []
-        gaps = [i for i, c in enumerate(line) if c == " "]
-        runs = []
-        for end, (_, size) in hits:
-            last = bisect_right(gaps, end) - 1
-            runs.append((last - size, last))
-        runs = _merged(runs)
-        where = [m.span() for m in WORD.finditer(text)]
-        ids = sorted({i for _, (k, _) in hits for i in owners[k]})
-        return n, sum(b - a for a, b in runs), ids, [[where[a][0], where[b - 1][1]] for a, b in runs]
-
-    def scanned(batches):
-        windows, owners = shared.value
-        automaton = _automaton(windows)
-        for batch in byte_slices(batches):
-            rows = [found(text, automaton, owners) for text in batch.column("text").to_pylist()]
-            kinds = [pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds))],
-                ["doc_id", "n_words", "n_hit", "item_ids", "spans"],
-            )
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        scanned, "doc_id long, n_words long, n_hit long, item_ids array<string>, spans array<array<long>>"
+        if hits:
+            gaps = [i for i, c in enumerate(line) if c == " "]
+            ends = [(bisect_right(gaps, end) - 1, size) for end, (_, size) in hits]
+            runs = _merged([*map(tuple, runs), *((last - size, last) for last, size in ends)])
+            ids = sorted({*ids, *(i for _, (k, _) in hits for i in owners[k])})
+        return n, runs, ids
+
+    def places(text: str | None, runs: list) -> list[list[int]]:
+        where = [m.span() for m in WORD.finditer(text)] if runs else []
+        return [[where[a][0], where[b - 1][1]] for a, b in runs]
+
+    def scan(rows: DataFrame, shared, last: bool) -> DataFrame:
+        pairs = pa.list_(pa.list_(pa.int64()))
+
+        def scanned(batches):
+            windows, owners = shared.value
+            automaton = _automaton(windows)
+            for batch in byte_slices(batches):
+                ids, texts = batch.column("doc_id"), batch.column("text")
+                before = zip(texts.to_pylist(), batch.column("runs").to_pylist(), batch.column("item_ids").to_pylist())
+                counts, runs, items = zip(*(found(*row, automaton, owners) for row in before))
+                items = pa.array(items, pa.list_(pa.string()))
+                if not last:
+                    yield pa.RecordBatch.from_arrays([ids, texts, pa.array(runs, pairs), items], ["doc_id", "text", "runs", "item_ids"])
+                    continue
+                hit = [sum(b - a for a, b in some) for some in runs]
+                spans = pa.array(map(places, texts.to_pylist(), runs), pairs)
+                yield pa.RecordBatch.from_arrays(
+                    [ids, pa.array(counts, pa.int64()), pa.array(hit, pa.int64()), items, spans],
+                    ["doc_id", "n_words", "n_hit", "item_ids", "spans"],
+                )
+
+        results = "n_words long, n_hit long, item_ids array<string>, spans array<array<long>>"
+        state = "text string, runs array<array<long>>, item_ids array<string>"
+        return rows.mapInArrow(scanned, f"doc_id long, {results if last else state}")
+
+    rows = docs.select(
+        F.col("doc_id").cast("long"), F.col("text").cast("string"),
+        F.array().cast("array<array<long>>").alias("runs"), F.array().cast("array<string>").alias("item_ids"),
     )
+    return _scan_for_all(rows, benchmark, scan, window_words, max_letters)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, max_letters: int = MAX_LETTERS,
     min_words: int = 1,
 ) -> DataFrame:
     """The rows of ``docs`` whose text holds no benchmark window of ``min_words`` or more; all columns stay.
 
     Only items shorter than a window have windows of fewer words. An answer such as "yes" also
-    occurs in clean texts, and with a higher ``min_words`` it doesn't remove them.
+    occurs in clean texts, and with a higher ``min_words`` it doesn't remove them. Null and empty
+    texts hold no window and stay. ``max_letters`` is as in ``find_benchmark_text``.
     """
-    shared = _shared_windows(benchmark, window_words, max_benchmark_bytes)
 
-    def clean(texts: pa.Array) -> list[bool]:
-        automaton = _automaton(shared.value[0])
-        return [all(size < min_words for _, (_, size) in _hits(text, automaton)[2]) for text in texts.to_pylist()]
+    def scan(rows: DataFrame, shared, last: bool) -> DataFrame:
+        def clean(texts: pa.Array) -> list[bool]:
+            automaton = _automaton(shared.value[0])
+            return [all(size < min_words for _, (_, size) in _hits(text, automaton)[2]) for text in texts.to_pylist()]
+
+        return filter_by_text(rows, clean)
 
-    return filter_by_text(docs, clean)
+    return _scan_for_all(docs, benchmark, scan, window_words, max_letters)

@@ -48,7 +48,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products for every vector whose id is divisible by 50."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", vector_search.whole_numbers().alias("vector"))
-    return vector_search.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+    return vector_search.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, new_run_folder(spark, "nearest_vectors"), k=5)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

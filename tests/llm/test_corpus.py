@@ -152,8 +152,17 @@ def test_benchmark_passages_are_found_with_their_place(spark, docs, empty):
     assert kept.schema == docs.schema and kept.count() == docs.count() - 4
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
     assert decontamination.find_benchmark_text(empty, benchmark).count() == 0
-    with pytest.raises(ValueError):
-        decontamination.find_benchmark_text(docs, benchmark, max_benchmark_bytes=3)
+
+
+@pytest.mark.parametrize("letters", [1, 300])
+def test_several_automata_find_what_one_does(spark, docs, letters):
+    words = _texts()[7].split(" ")
+    items = [(i, " ".join(words[a:b])) for i, (a, b) in enumerate([(0, 30), (5, 17), (29, 40), (40, 52), (300, 304)])]
+    benchmark = spark.createDataFrame([*items, (9, "one"), (9, None)], "item_id long, text string")
+    find = lambda **limit: sorted(map(tuple, decontamination.find_benchmark_text(docs, benchmark, **limit).collect()))
+    assert find(max_letters=letters) == find() and find()[7][2] == 56
+    left = lambda **limit: sorted(r.doc_id for r in decontamination.drop_contaminated(docs, benchmark, **limit).collect())
+    assert left(max_letters=letters) == left() == [i for i in range(len(_texts())) if i not in (3, 4, 7)]
 
 
 def test_short_benchmark_items_alone_remove_nothing(spark, tmp_path):
@@ -195,30 +204,33 @@ def test_secrets_and_linked_candidates(spark):
     assert masked[9].text is None and masked[6].text == texts[6]
 
 
-def test_nearest_vectors_match_brute_force(spark):
+@pytest.mark.parametrize("blocks", [(7, 30), (4096, 8192)])
+def test_nearest_vectors_match_brute_force(spark, tmp_path, blocks):
     rng = np.random.default_rng(1)
     rows = [(i, rng.normal(size=8).tolist()) for i in range(200)]
     rows[7] = (7, rows[8][1])
-    rows += [(200, None), (201, [1.0, None]), (202, [float("nan")] * 8), (203, [0.5, 0.25]), (204, [])]
+    rows += [(None, [9.0] * 8), (200, None), (201, [1.0, None]), (202, [float("nan")] * 8), (203, [0.5, 0.25]), (204, [])]
     raw = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
     vectors = raw.select("vec_id", vector_search.whole_numbers().alias("vector"))
-    usable = {i: np.array((list(np.floor(256 * np.array(v))) + [0] * 8)[:8]) for i, v in rows if i not in (200, 201, 202)}
-    got = vector_search.top_k(vectors.where("vec_id % 10 = 0"), vectors, k=4, query_block=7).orderBy("query_id", "rank").collect()
+    usable = {i: np.array((list(np.floor(256 * np.array(v))) + [0] * 8)[:8]) for i, v in rows if i not in (None, 200, 201, 202)}
+    got = vector_search.top_k(vectors.where("vec_id % 10 = 0"), vectors, f"{tmp_path}/a", 4, *blocks).orderBy("query_id", "rank").collect()
     want = []
     for q in sorted(i for i in usable if i % 10 == 0):
         best = sorted((-int(usable[q] @ v), i) for i, v in usable.items() if i != q)[:4]
         want += [(q, k + 1, i, -score) for k, (score, i) in enumerate(best)]
     assert [tuple(r) for r in got] == want
-    assert vector_search.top_k(vectors.limit(0), vectors).count() == 0
+    assert vector_search.top_k(vectors.limit(0), vectors, f"{tmp_path}/b").count() == 0
+    assert vector_search.top_k(vectors, vectors.limit(0), f"{tmp_path}/c").count() == 0
+    assert vector_search.top_k(vectors.limit(0), vectors.limit(0), f"{tmp_path}/d").count() == 0
 
 
 @pytest.mark.parametrize("block", [2, 100])
-def test_vectors_that_share_an_id_are_one_item(spark, block):
+def test_vectors_that_share_an_id_are_one_item(spark, tmp_path, block):
     # Ids 0 and 10 are queries; 0, 3 and 4 are stored again as they are, 10 and 5 with other vectors.
     rows = [(i, [i + 1, 20 - i]) for i in range(12)]
     rows += [rows[0]] * 3 + [rows[3]] * 6 + [rows[4]] + [(10, [1, 30]), (5, [40, 2])]
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>").repartition(3)
-    got = vector_search.top_k(vectors.where("vec_id % 10 = 0"), vectors, k=5, query_block=block)
+    got = vector_search.top_k(vectors.where("vec_id % 10 = 0"), vectors, str(tmp_path), k=5, query_block=block, vector_block=block)
     want = []
     for q in (0, 10):
         scores = {}
