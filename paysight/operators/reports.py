@@ -18,6 +18,7 @@ from paysight.functions import time as t
 from paysight.functions.rates import fraud_count, mean_amount, pct_share, rate_pct, scaled_mean
 from paysight.operators.ordering import asc, desc, ordered
 from paysight.schema import TIME
+from paysight.settings import store_lookup
 
 LABEL = "is_fraud"
 
@@ -36,6 +37,41 @@ def fraud_rate_by(tx: DataFrame, *keys: str | Column) -> DataFrame:
     return grouped.agg(*_rate_columns()).withColumn("fraud_rate_pct", rate_pct("fraud_count", "total"))
 
 
+def summed_rates(counts: DataFrame, *keys: str) -> DataFrame:
+    """``fraud_rate_by`` from finer groups that already have ``total`` and ``fraud_count``."""
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("total", "fraud_count")]
+    return counts.groupBy(*keys).agg(*sums).withColumn("fraud_rate_pct", rate_pct("fraud_count", "total"))
+
+
+def overview_page(tx: DataFrame) -> dict[str, DataFrame]:
+    """Headline figures and the fraud rates by category and by hour, all from one pass over ``tx``."""
+    counts = store_lookup(tx.groupBy("category", t.hour_of_day().alias("hour_of_day")).agg(*_rate_columns()))
+    return {
+        "headline": summed_rates(counts),
+        "fraud_rate_by_category": _highest_rate_first(summed_rates(counts, "category"), "category"),
+        "fraud_rate_by_hour": _highest_rate_first(summed_rates(counts, "hour_of_day"), "hour_of_day"),
+    }
+
+
+def deep_dive_page(tx: DataFrame, as_of: Column) -> dict[str, DataFrame]:
+    """Amounts by label and the fraud rates by gender and by age band, all from one pass over ``tx``."""
+    counts = store_lookup(
+        tx.groupBy(LABEL, "gender", t.age_group("dob", as_of).alias("age_group")).agg(
+            *_rate_columns(), F.sum("amt").alias("amount"), F.count("amt").alias("amounts"),
+            F.min("amt").alias("min_amount"), F.max("amt").alias("max_amount"),
+        )
+    )
+    amounts = counts.groupBy(LABEL).agg(
+        scaled_mean(F.sum("amount").cast("decimal(20,2)"), F.sum("amounts"), 2, 2, 12).alias("avg_amount"),
+        F.min("min_amount").alias("min_amount"), F.max("max_amount").alias("max_amount"),
+    )
+    return {
+        "amount_stats_by_label": amounts,
+        "fraud_rate_by_gender": _highest_rate_first(summed_rates(counts, "gender"), "gender"),
+        "fraud_rate_by_age_group": _highest_rate_first(summed_rates(counts, "age_group"), "age_group"),
+    }
+
+
 def _highest_rate_first(df: DataFrame, key: str) -> DataFrame:
     return ordered(df, [desc("fraud_rate_pct"), asc(key)])
 

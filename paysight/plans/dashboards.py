@@ -1,7 +1,7 @@
 """Dashboard refreshes and the whole analysis and exploration jobs.
 
-A dashboard page is a set of tables replaced together: all of them are computed from the
-same snapshot of the payment table, written into a new version and made current at once
+A dashboard page is a set of tables replaced together: all of them are computed from one
+pass over the payment table, written into a new version and made current at once
 (see ``paysight.sources.store``), so a viewer never sees headline figures from one
 refresh next to a chart from another.
 """
@@ -19,37 +19,10 @@ from paysight.sources.store import VersionedTables
 from paysight.sources.tables import PAYMENT_FEED, read_table, read_transactions
 
 
-def _snapshot(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """Freeze the payment table for one refresh, so every table of a page agrees."""
-    path = f"{folder}/snapshot"
-    read_transactions(spark, data_dir).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
-def overview_tables(tx: DataFrame) -> dict[str, DataFrame]:
-    """The overview page's tables over one snapshot: headline figures, rate by category, rate by hour."""
-    return {
-        "headline": reports.overview_kpis(tx),
-        "fraud_rate_by_category": reports.fraud_rate_by_category(tx),
-        "fraud_rate_by_hour": reports.fraud_rate_by_hour(tx),
-    }
-
-
-def deep_dive_tables(tx: DataFrame, as_of) -> dict[str, DataFrame]:
-    """The deep-dive page's tables over one snapshot: amounts by label, rate by gender, rate by age band."""
-    return {
-        "amount_stats_by_label": reports.amount_stats_by_label(tx),
-        "fraud_rate_by_gender": reports.fraud_rate_by_gender(tx),
-        "fraud_rate_by_age_group": reports.fraud_rate_by_age_group(tx, as_of),
-    }
-
-
 def refresh_overview_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the overview page; returns its headline row."""
-    folder = new_run_folder(spark, "refresh_overview_dashboard")
-    tx = _snapshot(spark, data_dir, folder)
     page = VersionedTables(spark, f"{workspace(spark)}/dashboards/overview")
-    page.commit(overview_tables(tx))
+    page.commit(reports.overview_page(read_transactions(spark, data_dir)))
     return page.read("headline")
 
 
@@ -57,10 +30,8 @@ def refresh_deep_dive_dashboard(
     spark: SparkSession, data_dir: str, as_of: str | dt.date | None = None
 ) -> DataFrame:
     """Refresh the deep-dive page; returns its amount statistics by label."""
-    folder = new_run_folder(spark, "refresh_deep_dive_dashboard")
-    tx = _snapshot(spark, data_dir, folder)
     page = VersionedTables(spark, f"{workspace(spark)}/dashboards/deep_dive")
-    page.commit(deep_dive_tables(tx, as_of_date(spark, as_of)))
+    page.commit(reports.deep_dive_page(read_transactions(spark, data_dir), as_of_date(spark, as_of)))
     return page.read("amount_stats_by_label")
 
 
@@ -73,13 +44,13 @@ def _summary(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
 def run_fraud_sql_analysis(spark: SparkSession, data_dir: str, as_of: str | dt.date | None = None) -> DataFrame:
     """Load the received payment files, check the counts and store every fraud report.
 
-    The stored payment table of the run starts as the data folder's payment table; fully
-    valid received files are appended to it. Returns each stored table with its row count.
+    The reports cover the data folder's payment table and the payments of all fully valid received
+    files, which the run stores. The files of the table are listed once, so all reports agree when
+    files are added meanwhile. Returns each stored table with its row count.
     """
     folder = new_run_folder(spark, "run_fraud_sql_analysis")
-    target = f"{folder}/payments"
-    read_transactions(spark, data_dir).write.parquet(target)
-    tx, _ = loading.load_files(read_table(spark, data_dir, PAYMENT_FEED), f"{folder}/load", target)
+    loaded, _ = loading.load_files(read_table(spark, data_dir, PAYMENT_FEED), f"{folder}/load", f"{folder}/payments")
+    tx = read_transactions(spark, data_dir).unionByName(loaded)
     day = as_of_date(spark, as_of)
     tables = {
         "check_loaded_counts": reports.check_loaded_counts(tx),

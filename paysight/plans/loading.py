@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from paysight.schema import COLUMN_NAMES
 from paysight.settings import new_run_folder
 from paysight.sources import loading
-from paysight.sources.csv_files import read_payment_csv, write_transactions
-from paysight.sources.store import VersionedTables
+from paysight.sources.csv_files import read_payment_csv
+from paysight.sources.store import VersionedTables, append_rows, read_rows
 from paysight.sources.tables import PAYMENT_FEED, read_table, read_transactions
 
 
@@ -24,8 +24,8 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_payment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record line's verdict; staging and quarantine tables are written alongside."""
     folder = new_run_folder(spark, "validate_payment_lines")
-    loading.stage(_feed(spark, data_dir), folder, with_status=False)
-    return loading.checked_lines(spark, folder)
+    staged, quarantined, _ = loading.stage(_feed(spark, data_dir), folder, with_status=False)
+    return loading.checked_lines(staged, quarantined)
 
 
 def load_payment_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -55,12 +55,12 @@ def merge_payment_feed(spark: SparkSession, data_dir: str, target: str | None =
 def export_transactions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append the payment table to the target table and return the target's rows."""
     target = f"{target or new_run_folder(spark, 'export_transactions')}/payments"
-    write_transactions(read_transactions(spark, data_dir), target, mode="append")
-    return spark.read.parquet(target).select(*COLUMN_NAMES)
+    append_rows(read_transactions(spark, data_dir), target)
+    return read_rows(spark, target)
 
 
 def load_payment_csv(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Append the payment records of the CSV files at ``path``; any bad record stops the whole load."""
     target = f"{target or new_run_folder(spark, 'load_payment_csv')}/payments"
-    write_transactions(read_payment_csv(spark, path, multi_line=True), target, mode="append")
-    return spark.read.parquet(target).select(*COLUMN_NAMES)
+    append_rows(read_payment_csv(spark, path, multi_line=True).select(*COLUMN_NAMES), target)
+    return read_rows(spark, target)

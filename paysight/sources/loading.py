@@ -1,20 +1,19 @@
 """Loading received payment files into the stored payment table, and merging corrections.
 
-Each step parses the feed once into a *staging* table (typed valid records) and a
-*quarantine* table (invalid lines with their reason), then decides per reception from a
+Each step parses the feed once and writes it as a *staging* table (typed valid records) and a
+*quarantine* table (invalid lines with their reason), two parts of one output, then decides per reception from a
 small per-reception status table, so no file is ever held in one task.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysight.schema import COLUMN_NAMES
-from paysight.settings import broadcast_if_small
+from paysight.settings import broadcast_if_small, store_lookup
 from paysight.sources import feed as fd
-from paysight.sources.store import exists, write_once
+from paysight.sources.store import append_rows, exists, read_rows, write_once
 
 
 def stage(feed: DataFrame, folder: str, with_status: bool = True) -> tuple[DataFrame, DataFrame, DataFrame | None]:
@@ -25,20 +24,14 @@ def stage(feed: DataFrame, folder: str, with_status: bool = True) -> tuple[DataF
     per-reception status is neither written nor returned.
     """
     spark = feed.sparkSession
-    # Parsed once and kept (spilling to disk) for the three writes below.
-    checked = fd.check_records(feed, include_headers=True).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        records = checked.where(F.col("line_no") > 1)
-        write_once(records.where("is_valid").select("line_id", *fd.RECEPTION, "line_no", *COLUMN_NAMES),
-                   f"{folder}/staging")
-        write_once(records.where(~F.col("is_valid")).select("line_id", *fd.RECEPTION, "line_no", "reason"),
-                   f"{folder}/quarantine")
-        if with_status:
-            write_once(fd.reception_status(checked), f"{folder}/receptions")
-    finally:
-        checked.unpersist()
-    status = spark.read.parquet(f"{folder}/receptions") if with_status else None
-    return spark.read.parquet(f"{folder}/staging"), spark.read.parquet(f"{folder}/quarantine"), status
+    table = F.when(F.col("line_no") == 1, "headers").when(F.col("is_valid"), "staging").otherwise("quarantine")
+    checked = fd.check_records(feed, include_headers=True).withColumn("table", table)
+    write_once(checked, f"{folder}/lines", ["table"])
+    lines = spark.read.schema(checked.schema).parquet(f"{folder}/lines")
+    staged = lines.where("table = 'staging'").select("line_id", *fd.RECEPTION, "line_no", *COLUMN_NAMES)
+    quarantined = lines.where("table = 'quarantine'").select("line_id", *fd.RECEPTION, "line_no", "reason")
+    status = store_lookup(fd.reception_status(lines)) if with_status else None
+    return staged, quarantined, status
 
 
 def validate_lines(feed: DataFrame) -> DataFrame:
@@ -46,13 +39,11 @@ def validate_lines(feed: DataFrame) -> DataFrame:
     return fd.check_records(feed).select("line_id", "file_name", "line_no", "is_valid", "reason")
 
 
-def checked_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The verdict of every record line, from the staging and quarantine tables of ``folder``."""
-    valid = spark.read.parquet(f"{folder}/staging").select(
-        "line_id", "file_name", "line_no", F.lit(True).alias("is_valid"), F.lit(None).cast("string").alias("reason"))
-    invalid = spark.read.parquet(f"{folder}/quarantine").select(
-        "line_id", "file_name", "line_no", F.lit(False).alias("is_valid"), "reason")
-    return valid.unionByName(invalid)
+def checked_lines(staged: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """The verdict of every record line, from the tables that ``stage`` returns."""
+    columns = ["line_id", "file_name", "line_no"]
+    valid = staged.select(*columns, F.lit(True).alias("is_valid"), F.lit(None).cast("string").alias("reason"))
+    return valid.unionByName(quarantined.select(*columns, F.lit(False).alias("is_valid"), "reason"))
 
 
 def load_files(feed: DataFrame, folder: str, target: str) -> tuple[DataFrame, DataFrame]:
@@ -64,16 +55,16 @@ def load_files(feed: DataFrame, folder: str, target: str) -> tuple[DataFrame, Da
     staged, _, status = stage(feed, folder)
     loadable = broadcast_if_small(fd.loadable_receptions(status).select(*fd.RECEPTION))
     rows = staged.join(loadable, fd.RECEPTION, "left_semi").select(*COLUMN_NAMES)
-    rows.write.mode("append").parquet(target)
+    append_rows(rows, target)
     rejected = status.where(F.col("first_bad_line").isNotNull())
-    rejected.write.mode("append").parquet(f"{folder}/rejected_receptions")
-    return feed.sparkSession.read.parquet(target), rejected
+    append_rows(rejected, f"{folder}/rejected_receptions")
+    return read_rows(feed.sparkSession, target), rejected
 
 
 def _loaded_names(spark: SparkSession, target: str) -> DataFrame:
     if not exists(spark, target):
         return spark.createDataFrame([], "source_file string")
-    return spark.read.parquet(target).select("source_file").distinct()
+    return read_rows(spark, target).select("source_file").distinct()
 
 
 def resume_load(feed: DataFrame, folder: str, target: str) -> DataFrame:
@@ -90,8 +81,8 @@ def resume_load(feed: DataFrame, folder: str, target: str) -> DataFrame:
     chosen = broadcast_if_small(fd.earliest_per_file(pending).select(*fd.RECEPTION))
     rows = staged.join(chosen, fd.RECEPTION, "left_semi").select(
         *COLUMN_NAMES, F.col("file_name").alias("source_file"), "received_at")
-    rows.write.mode("append").parquet(target)
-    return spark.read.parquet(target).select(*COLUMN_NAMES)
+    append_rows(rows, target)
+    return read_rows(spark, target).select(*COLUMN_NAMES)
 
 
 def latest_records(staged: DataFrame) -> DataFrame:
@@ -106,8 +97,9 @@ def latest_records(staged: DataFrame) -> DataFrame:
 def merge_records(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """Upsert by payment id: every stored row of a fed id is replaced by that id's winner.
 
-    Applying the merge twice with the same feed gives the same table.
+    Applying the merge twice with the same feed gives the same table. The winners are stored first,
+    and the stored table is only shuffled where their ids are too many to send to every task.
     """
-    winners = latest_records(staged)
-    kept = stored.join(winners.select("trans_num"), "trans_num", "left_anti")
+    winners = store_lookup(latest_records(staged))
+    kept = stored.join(broadcast_if_small(winners.select("trans_num")), "trans_num", "left_anti")
     return kept.select(*COLUMN_NAMES).unionByName(winners.select(*COLUMN_NAMES))

@@ -7,10 +7,16 @@ all-or-nothing, also for a table that is read while its next version is computed
 run that stops half-way leaves the previous version current. File-system calls go
 through Hadoop's ``FileSystem``, so the same code works on local disks, HDFS or object
 stores.
+
+Single outputs and appends are written in full under a hidden name and then renamed, so
+they too appear as a whole or not at all.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_COMMITTED"
@@ -27,16 +33,39 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_once(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet to ``path`` unless a completed write is already there.
+def _write_whole(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as Parquet under a name that readers skip, then give it the name ``path`` in one step.
+
+    A write that stops at any point leaves nothing at ``path``. This relies on a file system that
+    renames folders in one step, as HDFS and local disks do.
+    """
+    parent, _, name = path.rpartition("/")
+    hidden = f"{parent}/_{name.replace('=', '-')}-{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(hidden)
+    fs, source = _fs_path(df.sparkSession, hidden)
+    if exists(df.sparkSession, path) or not fs.rename(source, _fs_path(df.sparkSession, path)[1]):
+        raise FileExistsError(f"{path} can't be written: it exists, or {hidden} can't be renamed")
+
+
+def write_once(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as Parquet to ``path`` unless it is already there.
 
     Makes a step idempotent when it is repeated (a replayed micro-batch, a restarted job)
-    without ever deleting anything: a completed earlier write (marked ``_SUCCESS``) is kept
-    and the step skipped; otherwise the rows are appended, which after a write that failed
-    before committing adds them exactly once.
+    without ever deleting anything: what is at ``path`` is always complete.
     """
-    if not exists(df.sparkSession, f"{path.rstrip('/')}/_SUCCESS"):
-        df.write.mode("append").parquet(path)
+    path = path.rstrip("/")
+    if not exists(df.sparkSession, path):
+        _write_whole(df, path, partition_by)
+
+
+def append_rows(df: DataFrame, target: str) -> None:
+    """Add all rows of ``df`` to the table in ``target``, or none if the write stops before its end."""
+    _write_whole(df, f"{target.rstrip('/')}/rows-{uuid.uuid4().hex}")
+
+
+def read_rows(spark: SparkSession, target: str) -> DataFrame:
+    """The table in ``target``: all appends, and files that lie in the folder itself."""
+    return spark.read.option("recursiveFileLookup", True).parquet(target)
 
 
 class VersionedTables:

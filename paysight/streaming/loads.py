@@ -17,15 +17,13 @@ times never decides a reception twice, never loads a name twice, and deletes not
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysight.schema import COLUMN_NAMES
 from paysight.settings import broadcast_if_small
 from paysight.sources import feed as fd
-from paysight.sources.store import exists, write_once
+from paysight.sources.store import append_rows, exists, read_rows, write_once
 from paysight.streaming.sources import feed_stream, run_available
 
 STATUS_COLUMNS = [*fd.RECEPTION, "records", "first_bad_line"]
@@ -35,10 +33,10 @@ def _decided(spark: SparkSession, folder: str) -> DataFrame:
     """Receptions already loaded or quarantined."""
     parts = []
     if exists(spark, f"{folder}/payments"):
-        parts.append(spark.read.parquet(f"{folder}/payments").select(
+        parts.append(read_rows(spark, f"{folder}/payments").select(
             F.col("source_file").alias("file_name"), "received_at"))
     if exists(spark, f"{folder}/quarantine"):
-        parts.append(spark.read.parquet(f"{folder}/quarantine").select(*fd.RECEPTION))
+        parts.append(read_rows(spark, f"{folder}/quarantine").select(*fd.RECEPTION))
     if not parts:
         return spark.createDataFrame([], "file_name string, received_at timestamp_ntz")
     out = parts[0]
@@ -60,12 +58,12 @@ def decide(spark: SparkSession, folder: str, before=None) -> None:
     if pending.count() == 0:
         return
     rejected = pending.where(F.col("first_bad_line").isNotNull())
-    rejected.write.mode("append").parquet(f"{folder}/quarantine/decision={uuid.uuid4().hex}")
+    append_rows(rejected, f"{folder}/quarantine")
 
     target = f"{folder}/payments"
     names = pending.select("file_name").distinct()
     loaded = (
-        spark.read.parquet(target).select(F.col("source_file").alias("file_name"))
+        read_rows(spark, target).select(F.col("source_file").alias("file_name"))
         .join(broadcast_if_small(names), "file_name", "left_semi").distinct()
         if exists(spark, target) else spark.createDataFrame([], "file_name string")
     )
@@ -77,7 +75,7 @@ def decide(spark: SparkSession, folder: str, before=None) -> None:
         .join(broadcast_if_small(chosen), fd.RECEPTION, "left_semi")
         .select(*COLUMN_NAMES, F.col("file_name").alias("source_file"), "received_at")
     )
-    rows.write.mode("append").parquet(target)
+    append_rows(rows, target)
 
 
 def _newest(spark: SparkSession, folder: str):
@@ -97,7 +95,7 @@ def load_stream(spark: SparkSession, source: str, folder: str, files_per_batch:
         if complete:
             write_once(fd.check_records(batch, include_headers=True), path)
             return
-        if not exists(spark, f"{path}/_SUCCESS"):
+        if not exists(spark, path):
             late = batch.join(broadcast_if_small(_decided(spark, folder)), fd.RECEPTION, "left_semi")
             write_once(late, f"{folder}/late_lines/epoch={epoch:09d}")
         write_once(fd.check_records(batch, include_headers=True), path)
@@ -109,4 +107,4 @@ def load_stream(spark: SparkSession, source: str, folder: str, files_per_batch:
     target = f"{folder}/payments"
     if not exists(spark, target):
         return spark.createDataFrame([], ", ".join(f"`{c}` {t}" for c, t in fd.TRANSACTION_COLUMNS))
-    return spark.read.parquet(target).select(*COLUMN_NAMES)
+    return read_rows(spark, target).select(*COLUMN_NAMES)

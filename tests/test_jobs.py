@@ -41,6 +41,27 @@ def test_overview_refresh_replaces_all_tables_together(spark):
         assert page.read(name).agg(F.sum("total")).first()[0] == headline.total
 
 
+def test_dashboard_pages_hold_the_same_figures_as_the_reports(spark):
+    for folder in ("sf0.01", "odd"):
+        tx, day = read_transactions(spark, data_dir(folder)), F.lit("2026-06-30").cast("date")
+        pages = reports.overview_page(tx) | reports.deep_dive_page(tx, day)
+        want = {
+            "headline": reports.overview_kpis(tx), "fraud_rate_by_category": reports.fraud_rate_by_category(tx),
+            "fraud_rate_by_hour": reports.fraud_rate_by_hour(tx), "fraud_rate_by_gender": reports.fraud_rate_by_gender(tx),
+            "fraud_rate_by_age_group": reports.fraud_rate_by_age_group(tx, day),
+            "amount_stats_by_label": reports.amount_stats_by_label(tx).orderBy("is_fraud"),
+        }
+        pages["amount_stats_by_label"] = pages["amount_stats_by_label"].orderBy("is_fraud")
+        assert {name: page.collect() for name, page in pages.items()} == {name: df.collect() for name, df in want.items()}
+    assert reports.overview_page(tx.limit(0))["headline"].collect() == reports.overview_kpis(tx.limit(0)).collect()
+
+
+def test_deep_dive_refresh_stores_its_page(spark):
+    got = dashboards.refresh_deep_dive_dashboard(spark, data_dir("sf0.01"))
+    want = reports.amount_stats_by_label(read_transactions(spark, data_dir("sf0.01")))
+    assert_same_rows(got.collect(), want.collect(), places=9)
+
+
 def test_whole_analysis_and_exploration_store_their_tables(spark):
     folder = data_dir("sf0.01")
     analysis = {r.table: r.rows for r in dashboards.run_fraud_sql_analysis(spark, folder).collect()}
