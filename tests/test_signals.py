@@ -92,3 +92,14 @@ def test_history_ends_before_the_payment_and_labels_come_late(spark):
     assert got["8-None"] == (0, None, 1, 1.0)  # the label of exactly 7 days before isn't known yet
     assert got["30-40"] == got["30-50"] == (2, 15.0, 2, 0.5)
     assert got["x"] == (None,) * 4
+
+
+def test_history_tells_rows_apart_by_every_column_but_shuffles_few(spark):
+    # Made-up payments that differ only in where a text ends, in a missing value, or not at all.
+    first = dict(cc_num=1, trans_num="a", trans_date_trans_time=dt.datetime(2026, 5, 1), amt=Decimal(10), merchant="m", is_fraud=False)
+    rows = [first, first, {**first, "street": ""}, {**first, "street": "1", "city": "2"}, {**first, "street": "12", "city": ""}]
+    later = {**first, "trans_num": "b", "trans_date_trans_time": dt.datetime(2026, 5, 2)}
+    got = payment_history_features(tx_frame(spark, [*rows, later]))
+    assert got.where("trans_num = 'b'").first().card_payments == 4
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("Aggregate" in line and "street" in line for line in plan.splitlines())
