@@ -82,3 +82,9 @@ def test_round_trip_is_exact(spark, tmp_path):
     back = read_payment_csv(spark, str(tmp_path / "out"), multi_line=True)
     assert back.schema == tx.schema
     assert_same_rows(back.collect(), tx.collect(), places=9)
+
+
+def test_a_record_is_parsed_once_for_all_its_columns(spark, tmp_path):
+    (tmp_path / "p.csv").write_text("\n".join([HEADER, _record()]) + "\n")
+    rows = read_payment_csv(spark, str(tmp_path / "p.csv"), multi_line=True)
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_csv") <= 2  # once for records of one line, once for longer ones
