@@ -8,6 +8,7 @@ row groups that can't hold the documents it wants.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -34,6 +35,27 @@ def _encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
+def token_batches(
+    batches: Iterable[pa.RecordBatch], encoder: PieceEncoder, end_id: int | None, part: int
+) -> Iterator[pa.RecordBatch]:
+    """The rows of one file, see ``write_token_files``, encoded a few MB of text at a time.
+
+    The ids, their places and the texts' pieces take many times the memory of the texts.
+    """
+    skipped = 0
+    for batch in byte_slices(batches):
+        ids, starts = encoder.ids(pc.fill_null(batch.column("text"), ""))
+        if end_id is not None:
+            ids, starts = np.insert(ids, starts[1:], end_id), starts + np.arange(len(starts))
+        sizes, tokens = np.diff(starts), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids.view("<i4")))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array([part] * len(sizes), pa.int32()),
+             pa.array(skipped + starts[:-1]), pa.array(sizes), tokens],
+            ["doc_id", "part", "skipped", "n_tokens", "tokens"],
+        )
+        skipped += len(ids)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int | None) -> None:
     """Encode every text and write its ids to ORC files in ``path``, in ascending ``doc_id`` order.
 
@@ -44,18 +66,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """
 
     def encoded(batches):
-        encoder, part, skipped = _encoder(tokenizer_path), TaskContext.get().partitionId(), 0
-        for batch in byte_slices(batches, limit=32 << 20):
-            ids, starts = encoder.ids(pc.fill_null(batch.column("text"), ""))
-            if end_id is not None:
-                ids, starts = np.insert(ids, starts[1:], end_id), starts + np.arange(len(starts))
-            sizes, tokens = np.diff(starts), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids.view("<i4")))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([part] * len(sizes), pa.int32()),
-                 pa.array(skipped + starts[:-1]), pa.array(sizes), tokens],
-                ["doc_id", "part", "skipped", "n_tokens", "tokens"],
-            )
-            skipped += len(ids)
+        return token_batches(batches, _encoder(tokenizer_path), end_id, TaskContext.get().partitionId())
 
     (
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

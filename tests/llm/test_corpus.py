@@ -81,6 +81,15 @@ def test_token_counts_and_files_match_the_library(spark, docs, empty, tmp_path):
     assert token_files.token_offsets(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_token_files_encode_a_few_megabytes_at_a_time():
+    # Made-up texts of 1 MB each, in one batch.
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(12)), "text": ["word " * 200_000] * 12})
+    coded = list(token_files.token_batches([batch], token_counts.PieceEncoder(JSON), 2, part=0))
+    assert max(part.num_rows for part in coded) <= 5
+    sizes = [n for part in coded for n in part.column("n_tokens").to_pylist()]
+    assert [n for part in coded for n in part.column("skipped").to_pylist()] == [sum(sizes[:k]) for k in range(12)]
+
+
 def test_long_texts_with_odd_spacing_reach_the_tokenizer_in_pieces(monkeypatch):
     # Made-up texts with white space of all kinds, where not every space is a safe cut.
     rng = random.Random(3)
