@@ -83,13 +83,17 @@ class PieceEncoder:
             for found in self.tokenizer.encode_batch_fast(group, add_special_tokens=False):
                 yield np.array(found.ids, "<u4")
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode the pieces, each after a space, as one text, and cut its ids where they end."""
-        for group in by_bytes(pieces, BATCH_BYTES):
-            (ids,) = self._ids(["".join([" " + piece for piece in group])])
-            ends = np.cumsum([1 + len(piece.encode()) for piece in group])
-            cuts = [0, *(np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1).tolist()]
-            self.known.update((piece, self.keep(ids[a:b])) for piece, a, b in zip(group, cuts, cuts[1:]))
+    def _learn(self, pieces: list[str], sizes: np.ndarray) -> list:
+        """What is kept of each piece of ``sizes`` bytes: many are encoded, each after a space, as one text and cut apart."""
+        found, ends = [], np.cumsum(sizes + 1)
+        groups = np.flatnonzero(np.diff(ends // BATCH_BYTES, prepend=-1)).tolist()
+        for a, b in zip(groups, [*groups[1:], len(pieces)]):
+            (ids,) = self._ids([" " + " ".join(pieces[a:b])])
+            reached = ends[a:b] - (ends[a - 1] if a else 0)
+            cuts = [0, *(np.searchsorted(np.cumsum(self.sizes[ids]), reached) + 1).tolist()]
+            kept = self.keep(ids)
+            found += np.diff(cuts).tolist() if self.keep is len else [kept[4 * i : 4 * j] for i, j in zip(cuts, cuts[1:])]
+        return found
 
     def encode(self, texts: pa.Array) -> tuple[list, np.ndarray, np.ndarray]:
         """What is kept of each distinct piece, which piece stands where, and where texts begin."""
@@ -97,7 +101,7 @@ class PieceEncoder:
         starts = fields.offsets.to_numpy().astype(np.int64)
         starts -= starts[0]
         coded = fields.flatten().dictionary_encode()
-        pieces = coded.dictionary.to_pylist()
+        pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         index = coded.indices.to_numpy().astype(np.int64)
         # A cut is safe only behind a visible character; texts with any other cut go to the tokenizer in long pieces.
         ends = pc.utf8_slice_codeunits(coded.dictionary, -1)
@@ -107,11 +111,11 @@ class PieceEncoder:
             self.known.clear()
         kept = list(map(self.known.get, pieces))
         new = [k for k, known in enumerate(kept) if known is None]
-        self._learn([pieces[k] for k in new])
-        for k in new:
-            kept[k] = self.known[pieces[k]]
-            if len(pieces[k]) > KNOWN_CHARS:
-                del self.known[pieces[k]]
+        sizes = pc.binary_length(coded.dictionary).to_numpy().astype(np.int64)[new]
+        for k, found in zip(new, self._learn([pieces[k] for k in new], sizes)):
+            kept[k] = found
+            if len(pieces[k]) <= KNOWN_CHARS:
+                self.known[pieces[k]] = found
         kept.append(self.keep(np.zeros(0, "<u4")))
         index[np.repeat(whole, np.diff(starts))] = len(kept) - 1
         # A text's first piece has no space in front of it.
@@ -131,7 +135,7 @@ class PieceEncoder:
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and where each text's ids begin."""
         kept, index, starts = self.encode(texts)
-        sizes = np.array([len(ids) // 4 for ids in kept], np.int64)
+        sizes = np.fromiter(map(len, kept), np.int64, len(kept)) // 4
         begins, counts = (np.cumsum(sizes) - sizes)[index], sizes[index]
         total = np.concatenate([[0], np.cumsum(counts)])
         where = np.repeat(begins - total[:-1], counts) + np.arange(total[-1])

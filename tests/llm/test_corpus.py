@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import sys
 import zlib
 
 import numpy as np
@@ -112,6 +113,18 @@ def test_long_texts_with_odd_spacing_reach_the_tokenizer_in_pieces(monkeypatch):
     assert max(calls) < 1300 and len(max(texts, key=len)) > 9000
 
 
+def test_new_pieces_are_encoded_together():
+    # Made-up words, each seen once: what is done in Python for a single piece must stay small.
+    texts, encoder, calls = pa.array([" ".join(f"w{n}" for n in range(20_000))]), token_counts.PieceEncoder(JSON), []
+    sys.setprofile(lambda _, event, __: calls.append(event))
+    try:
+        ids, _ = encoder.ids(texts)
+    finally:
+        sys.setprofile(None)
+    assert ids.tolist() == encoder.tokenizer.encode(texts[0].as_py(), add_special_tokens=False).ids
+    assert len(calls) < 5 * 20_000
+
+
 def test_batches_hold_equal_bytes():
     groups = list(by_bytes(["한국어"] * 100 + ["abc"] * 300, 90))
     assert [len(group) for group in groups] == [10] * 10 + [30] * 10
