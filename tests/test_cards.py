@@ -30,6 +30,12 @@ def test_split_cards_match_one_window_per_card(spark):
             assert_same_rows(got, expected)
 
 
+def test_bursts_read_only_the_columns_they_need(spark):
+    plan = bursts.card_bursts(read_transactions(spark, data_dir("sf0.001")))._jdf.queryExecution().sparkPlan().toString()
+    schema = plan.split("ReadSchema: ")[1]
+    assert "cc_num" in schema and "trans_num" not in schema
+
+
 def test_split_cards_give_the_same_bursts(spark):
     for folder in ("sf0.01", "odd"):
         tx = read_transactions(spark, data_dir(folder))
