@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysight.llm.batches import byte_slices, sequence_codes, word_codes
+from paysight.llm.batches import byte_slices, limit_batches, sequence_codes, word_codes
 from paysight.llm.components import components, stored
 from paysight.settings import broadcast_if_small
 
@@ -202,6 +202,7 @@ def near_duplicates(docs: DataFrame, folder: str, percent: int = MIN_PERCENT, bl
     null or empty text has no shingles and links with nothing; repeated rows get equal results;
     other columns are ignored. Intermediate tables are stored below ``folder``.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
     def sketched(batches):

@@ -15,12 +15,13 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from paysight.llm import (
     byte_bpe, credentials, decontamination, near_duplicates, passages, quality, token_counts, token_files, toxicity, vector_search,
 )
-from paysight.llm.batches import by_bytes
+from paysight.llm.batches import BATCH_BYTES_CONF, SLICE_BYTES, by_bytes, filter_by_text
 from paysight.llm.components import components
 
 JSON = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -391,3 +392,21 @@ def test_token_features_tell_words_apart_but_not_their_case():
     assert starts.tolist() == [0, 0, 0, 4, 4, 8]
     assert (features[0] == features[1]).all() and (features[2] == features[3]).all()
     assert len(np.unique(features[:, 0])) == 6 and (features[4, 1:] == features[5, 1:]).all()
+
+
+def test_whole_texts_reach_python_in_batches_of_bounded_bytes(spark):
+    spark.conf.unset(BATCH_BYTES_CONF)
+    docs = spark.range(0, 4000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 1000).alias("text"))
+    kept = filter_by_text(docs, lambda texts: [True] * len(texts))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes], "rows": [batch.num_rows]})
+
+    found = kept.mapInArrow(sizes, "bytes long, rows long").collect()
+    assert sum(r.rows for r in found) == 4000
+    assert max(r.bytes for r in found) < 2 * SLICE_BYTES
+    spark.conf.set(BATCH_BYTES_CONF, "1000000")
+    filter_by_text(docs, lambda texts: [True] * len(texts))
+    assert spark.conf.get(BATCH_BYTES_CONF) == "1000000"
+    spark.conf.unset(BATCH_BYTES_CONF)
