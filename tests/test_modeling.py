@@ -109,6 +109,11 @@ def test_tree_sample_is_bounded_and_keeps_small_tables_whole(small_run):
     assert sorted(half.collect()) == sorted(models.tree_sample(train.repartition(5), n // 2).collect())
 
 
+def test_trees_are_fitted_on_every_training_row_unless_bounded(spark):
+    rows = spark.range(3_000_000).select(F.col("id").cast("string").alias("trans_num"), *(F.col("id").alias(f) for f in fx.FEATURES))
+    assert models.tree_sample(rows).count() == 3_000_000
+
+
 @pytest.mark.parametrize("job, fit", [("train_forest", "train_forest"), ("feature_importance", "train_forest"), ("train_boosted", "train_boosted")])
 def test_training_jobs_take_the_bound_of_tree_rows(spark, monkeypatch, job, fit):
     def fitted(train, seed):
