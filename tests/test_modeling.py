@@ -212,3 +212,14 @@ def test_feature_sets_are_compared_on_the_rows_of_the_forest(spark, monkeypatch)
     expected = ModelingRun(spark, folder).train_rows().select(columns).collect()
     for train, _, _ in seen:
         assert sorted(train.select(columns).collect()) == sorted(expected)
+
+
+def test_added_features_are_joined_once_before_the_split(spark, monkeypatch):
+    def split(rows, *args):
+        raise InterruptedError(rows.inputFiles())
+
+    monkeypatch.setattr(modeling, "split_rows", split)
+    with pytest.raises(InterruptedError) as stopped:
+        modeling.compare_feature_sets(spark, data_dir("sf0.001"))
+    files = stopped.value.args[0]
+    assert files and all("/extended_features/" in name for name in files)
